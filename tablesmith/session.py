@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "tablesmith.output.dir"
@@ -10,14 +12,17 @@ OUTPUT_DIR_KEY = "tablesmith.output.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, registering spark.checkpoint.dir if needed.
 
-    Cluster jobs must name a shared folder in ``spark.checkpoint.dir``; nothing here
-    falls back to a machine-local folder.
+    Cluster jobs must name a shared folder in ``spark.checkpoint.dir``. Only a
+    ``local`` master, whose executors share the driver's disk, gets a fresh folder of
+    its own when none is named.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf and sc.master.startswith("local"):
+        conf = tempfile.mkdtemp(prefix="tablesmith-checkpoint-")
     if not conf:
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder: ordered operators pin their "
