@@ -173,7 +173,7 @@ def parse_records(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS,
     row_index orders by file_name, then line_no, densely from 0. Copies are kept.
     """
     recs = classify_records(lines, expected).filter((F.col("status") == "ok") & F.col("header_ok"))
-    cols = [F.col("fields")[i].alias(name) for i, name in enumerate(expected)]
+    cols = [F.get(F.col("fields"), i).alias(name) for i, name in enumerate(expected)]
     table = recs.select("file_name", "line_no", *cols)
     if not numbered:
         return table

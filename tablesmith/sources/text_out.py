@@ -40,7 +40,14 @@ def delimited_records(df: DataFrame, order: str, columns: Sequence[str] | None =
     spark = df.sparkSession
     header_text = sep.join(_header_field(c, sep) for c in columns)
     header = spark.createDataFrame([(0, header_text)], "record_no long, record string")
-    body = df.select((F.col(order) + 1).cast("long").alias("record_no"), format_record(columns, sep).alias("record"))
+    # Columns are picked by position: names such as 'Bar' and 'BAR' are distinct cells
+    # but would be ambiguous to Spark's case-insensitive name resolution.
+    slots = [f"__f{i}" for i in range(len(df.columns))]
+    pos = {name: i for i, name in enumerate(df.columns)}
+    body = df.toDF(*slots).select(
+        (F.col(slots[pos[order]]) + 1).cast("long").alias("record_no"),
+        format_record([slots[pos[c]] for c in columns], sep).alias("record"),
+    )
     return header.unionByName(body)
 
 
