@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "tablesmith.output.dir"
 
@@ -41,3 +41,13 @@ def output_dir(spark: SparkSession) -> str:
     if out:
         return out.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/tablesmith-output"
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back from there.
+
+    Later steps start from the written files, so their plans stay short and a lost
+    executor costs a re-read of those files instead of a rerun of everything before.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

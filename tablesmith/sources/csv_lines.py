@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tablesmith import REGISTER_COLUMNS
 from tablesmith.plans.order import grouped_index
 from tablesmith.plans.scan import fill_down, key_span, running_sum
+from tablesmith.session import pin
 
 # Regex parts (Java syntax). Possessive quantifiers and the unrolled quoted-field loop
 # keep matching linear and free of deep recursion on long cells.
@@ -99,15 +100,17 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     A line that starts and ends outside quotes is a record on its own and goes through
     without a shuffle. Only lines of multi-line records are grouped, by the first line
-    of their record.
+    of their record. The line-number span is measured once, on the raw lines, and bounds
+    every scan below.
     """
-    d = line_states(lines)
+    span = key_span(lines, "line_no")
+    d = line_states(lines, span=span)
     single = d.filter(~F.col("starts_open") & ~F.col("ends_open")).select(
         "file_name", "line_no", F.col("line").alias("raw"), F.lit(False).alias("open_quote")
     )
     multi = d.filter(F.col("starts_open") | F.col("ends_open"))
     multi = multi.withColumn("__start", F.when(~F.col("starts_open"), F.col("line_no")))
-    multi = fill_down(multi, "__start", "line_no", by=["file_name"], out="__rec")
+    multi = fill_down(multi, "__start", "line_no", by=["file_name"], out="__rec", span=span)
     grouped = multi.groupBy("file_name", "__rec").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line", "ends_open"))).alias("__parts")
     )
@@ -177,7 +180,9 @@ def parse_records(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS,
     table = recs.select("file_name", "line_no", *cols)
     if not numbered:
         return table
-    table = grouped_index(table, "file_name", "line_no", out="row_index")
+    # The parse is the costly part (regex scans and ordered line states); numbering
+    # reads the table several times, so it starts from the written records.
+    table = grouped_index(pin(table), "file_name", "line_no", out="row_index")
     return table.select("row_index", "file_name", "line_no", *expected)
 
 
