@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from tablesmith.operators import cells, columns, reshape, rows
 from tablesmith.plans import recipe
 from tablesmith.plans.scan import number_rows
 from tablesmith.sources import csv_lines
+from tablesmith.sources.text_out import keyed_records, write_records
 
 
 def parse_register_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,11 +152,14 @@ def job_composite_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_columnize_tipo_nr(spark: SparkSession, folder: str) -> DataFrame:
     """Pivot Nr into one column per Tipo value, with Civico as notes."""
-    d = reshape.columnize(
-        parsed_table(spark, folder), "Tipo", "Nr", "row_index", note="Civico",
-        group=["Insegna", "Comune", "Frazione", "Indirizzo"],
-    )
-    return write_records_job(d, "job_columnize_tipo_nr", columns.data_columns(d, ["row_index"]))
+    d = parsed_table(spark, folder)
+    group = ["Insegna", "Comune", "Frazione", "Indirizzo"]
+    keys = reshape.discover_keys(d, "Tipo", "row_index")
+    m = reshape.columnize_maps(d, "Tipo", "Nr", "row_index", group, note="Civico")
+    recs = keyed_records(m, "row_index", group, [("cells", keys, "{key}"), ("notes", keys, "Civico : {key}")])
+    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    write_records(recs, job_output(spark, "job_columnize_tipo_nr"))
+    return recs
 
 
 def job_sort_records_by_comune(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,41 @@ def delimited_records(df: DataFrame, order: str, columns: Sequence[str] | None =
     return header.unionByName(body)
 
 
+def keyed_records(
+    df: DataFrame,
+    order: str,
+    columns: Sequence[str],
+    maps: Sequence[tuple[str, Sequence[str], str]],
+    sep: str = ",",
+) -> DataFrame:
+    """(record_no, record) for a table whose trailing cells are held in map columns.
+
+    ``maps`` lists (map column, keys, header format); each adds one field per key, read
+    from the map (a missing key is an empty field), and one header name per key from
+    ``header format`` (``'{key}'``, ``'Civico : {key}'``). The fields of a map are built
+    by one higher-order expression over the key list, so a pivot to thousands of
+    columns stays a single compact expression instead of thousands of columns.
+    """
+    spark = df.sparkSession
+    names = list(columns) + [fmt.format(key=k) for _, keys, fmt in maps for k in keys]
+    header_text = sep.join(_header_field(c, sep) for c in names)
+    header = spark.createDataFrame([(0, header_text)], "record_no long, record string")
+    parts = [format_field(F.col(c), sep) for c in columns]
+    for col, keys, _ in maps:
+        if keys:
+            karr = F.array(*[F.lit(k) for k in keys])
+            parts.append(F.array_join(F.transform(karr, _map_field(col, sep)), sep))
+    body = df.select((F.col(order) + 1).cast("long").alias("record_no"), F.concat_ws(sep, *parts).alias("record"))
+    return header.unionByName(body)
+
+
+def _map_field(col: str, sep: str):
+    def field(k: Column) -> Column:
+        return format_field(F.col(col)[k], sep)
+
+    return field
+
+
 def _header_field(name: str, sep: str) -> str:
     if any(ch in name for ch in (sep, '"', "\r", "\n")):
         return '"' + name.replace('"', '""') + '"'
