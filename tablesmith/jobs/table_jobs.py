@@ -51,6 +51,18 @@ def export_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ edit lists
 
 
+# DuckDB SQL stating the effective edit rules: per column and match, the highest rule_id.
+EFFECTIVE_EDIT_RULES_SQL = """
+WITH r AS (
+  SELECT column_name, from_blank, CASE WHEN from_blank THEN NULL ELSE from_value END AS from_value,
+         to_value, rule_id,
+         row_number() OVER (PARTITION BY column_name, from_blank,
+                            CASE WHEN from_blank THEN NULL ELSE from_value END ORDER BY rule_id DESC) AS rn
+  FROM edit_rules)
+SELECT column_name, from_blank, from_value, to_value, rule_id FROM r WHERE rn = 1
+"""
+
+
 def resolve_edit_rules(spark: SparkSession, folder: str) -> DataFrame:
     """One effective rule per column and source value; the later rule wins."""
     return cells.effective_rules(table(spark, folder, "edit_rules"))
@@ -95,6 +107,14 @@ def nr_to_number_keep_original(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("line_id", "Nr")
 
 
+# DuckDB SQL: Nr trimmed of spaces and read as a signed 64-bit integer, else null.
+NR_AS_INTEGER_SQL = """
+SELECT line_id,
+       CASE WHEN regexp_full_match(trim(Nr, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(Nr, ' ') AS BIGINT) END AS Nr
+FROM register_rows
+"""
+
+
 def nr_to_number_set_blank(spark: SparkSession, folder: str) -> DataFrame:
     """Nr as a 64-bit integer; cells that do not convert become null."""
     return register_rows(spark, folder).select("line_id", _nr_integer(F.col("Nr")).alias("Nr"))
@@ -107,6 +127,14 @@ def transform_selected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("line_id", "Comune", "Insegna")
 
 
+# DuckDB SQL: rows with a non-blank Insegna, numbered densely in line_id order.
+ROWS_WITH_SIGN_SQL = """
+SELECT line_id, row_number() OVER (ORDER BY line_id) - 1 AS row_index,
+       Nr, Insegna, Comune, Tipo, Frazione, Civico, Indirizzo
+FROM register_rows WHERE Insegna IS NOT NULL AND Insegna <> ''
+"""
+
+
 def remove_blank_sign_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Drop rows whose Insegna is null or ''; number the rest densely."""
     d = rows.remove_rows(register_rows(spark, folder), T.blank(F.col("Insegna")))
@@ -114,6 +142,12 @@ def remove_blank_sign_rows(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("line_id", "row_index", *COLS)
 
 
+# DuckDB SQL: the register with Frazione renamed Localita in place.
+FRAZIONE_RENAMED_SQL = """
+SELECT line_id, Nr, Insegna, Comune, Tipo, Frazione AS Localita, Civico, Indirizzo FROM register_rows
+"""
+
+
 def rename_frazione(spark: SparkSession, folder: str) -> DataFrame:
     """Rename Frazione to Localita in place."""
     d = columns.rename_column(register_rows(spark, folder), "Frazione", "Localita", reserved=["line_id"])
@@ -147,17 +181,47 @@ def normalize_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ row order
 
 
+# DuckDB SQL: dense positions of the rows that have a Comune.
+ROWS_WITH_COMUNE_INDEX_SQL = """
+SELECT line_id, row_number() OVER (ORDER BY line_id) - 1 AS row_index
+FROM register_rows WHERE Comune IS NOT NULL AND Comune <> ''
+"""
+
+
 def row_index_after_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Dense row numbers of the rows that have a Comune, after the others are removed."""
     d = rows.remove_rows(register_rows(spark, folder), T.blank(F.col("Comune")))
     return number_rows(d.select("line_id"), "line_id", out="row_index")
 
 
+# DuckDB SQL: blank Frazione cells take the last non-blank value above.
+FRAZIONE_FILLED_SQL = """
+SELECT line_id,
+       CASE WHEN Frazione IS NULL OR Frazione = ''
+            THEN coalesce(last_value(NULLIF(Frazione, '') IGNORE NULLS) OVER (ORDER BY line_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), Frazione)
+            ELSE Frazione END AS Frazione
+FROM register_rows
+"""
+
+
 def fill_down_frazione(spark: SparkSession, folder: str) -> DataFrame:
     """Fill blank Frazione cells from the nearest non-blank one above."""
     return rows.fill_down(register_rows(spark, folder).select("line_id", "Frazione"), "Frazione", "line_id")
 
 
+# DuckDB SQL: Comune and Insegna filled down separately from the last non-blank value.
+RECORD_FIELDS_FILLED_SQL = """
+SELECT line_id,
+       CASE WHEN Comune IS NULL OR Comune = ''
+            THEN coalesce(last_value(NULLIF(Comune, '') IGNORE NULLS) OVER w, Comune) ELSE Comune END AS Comune,
+       CASE WHEN Insegna IS NULL OR Insegna = ''
+            THEN coalesce(last_value(NULLIF(Insegna, '') IGNORE NULLS) OVER w, Insegna) ELSE Insegna END AS Insegna
+FROM register_rows
+WINDOW w AS (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def fill_down_record_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Fill blank Comune and Insegna cells from above, each column on its own."""
     d = register_rows(spark, folder).select("line_id", "Comune", "Insegna")
@@ -166,6 +230,16 @@ def fill_down_record_fields(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("line_id", "Comune", "Insegna")
 
 
+# DuckDB SQL: each row's record id, the position of the last row at or above it with a non-blank Nr.
+RECORD_IDS_SQL = """
+WITH t AS (SELECT line_id, Nr, row_number() OVER (ORDER BY line_id) - 1 AS row_index FROM register_rows)
+SELECT line_id, row_index,
+       coalesce(max(CASE WHEN Nr IS NOT NULL AND Nr <> '' THEN row_index END)
+                OVER (ORDER BY row_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS record_id
+FROM t
+"""
+
+
 def record_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Record id per row: a record starts at each non-blank Nr."""
     d = indexed_rows(spark, folder).select("line_id", "row_index", "Nr")
@@ -199,12 +273,27 @@ def sort_records_by_comune(spark: SparkSession, folder: str) -> DataFrame:
     return d.select(F.col("new_index").alias("row_index"), "line_id", "record_id")
 
 
+# DuckDB SQL: positions restarting at 0 for each exact Comune value (nulls one group).
+COMUNE_GROUP_INDEX_SQL = """
+SELECT line_id, Comune, row_number() OVER (PARTITION BY Comune ORDER BY line_id) - 1 AS group_index
+FROM register_rows
+"""
+
+
 def per_group_row_index(spark: SparkSession, folder: str) -> DataFrame:
     """Row numbers restarting at 0 for each exact Comune value."""
     d = register_rows(spark, folder).select("line_id", "Comune")
     return number_rows(d, "line_id", by=["Comune"], out="group_index")
 
 
+# DuckDB SQL: Tipo blanked where it equals the previous Tipo of the same Comune.
+TIPO_BLANKED_DOWN_BY_COMUNE_SQL = """
+SELECT line_id, Comune,
+       CASE WHEN Tipo = lag(Tipo) OVER (PARTITION BY Comune ORDER BY line_id) THEN NULL ELSE Tipo END AS Tipo
+FROM register_rows
+"""
+
+
 def per_group_blank_down_tipo(spark: SparkSession, folder: str) -> DataFrame:
     """Blank a Tipo equal to the previous Tipo of the same municipality."""
     d = register_rows(spark, folder).select("line_id", "Comune", "Tipo")
@@ -241,6 +330,18 @@ def merge_record_tipo(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("line_id", *COLS)
 
 
+# DuckDB SQL: one row per non-null register cell.
+REGISTER_LONG_FORM_SQL = """
+SELECT line_id, 0::INTEGER AS column_no, 'Nr' AS column_name, Nr AS value FROM register_rows WHERE Nr IS NOT NULL
+UNION ALL SELECT line_id, 1, 'Insegna', Insegna FROM register_rows WHERE Insegna IS NOT NULL
+UNION ALL SELECT line_id, 2, 'Comune', Comune FROM register_rows WHERE Comune IS NOT NULL
+UNION ALL SELECT line_id, 3, 'Tipo', Tipo FROM register_rows WHERE Tipo IS NOT NULL
+UNION ALL SELECT line_id, 4, 'Frazione', Frazione FROM register_rows WHERE Frazione IS NOT NULL
+UNION ALL SELECT line_id, 5, 'Civico', Civico FROM register_rows WHERE Civico IS NOT NULL
+UNION ALL SELECT line_id, 6, 'Indirizzo', Indirizzo FROM register_rows WHERE Indirizzo IS NOT NULL
+"""
+
+
 def register_to_long_form(spark: SparkSession, folder: str) -> DataFrame:
     """One (line_id, column_no, column_name, value) row per non-null cell."""
     d = register_rows(spark, folder)
