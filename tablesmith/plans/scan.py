@@ -5,7 +5,9 @@ key into buckets of ``bucket`` consecutive key values, scan inside each bucket w
 window partitioned by (group, bucket), and carry values across buckets through a summary
 with one row per bucket. The summary is scanned the same way, recursively, until it is
 small enough for one window per group, so no task ever holds more than about
-``bucket`` rows of the data or ``DIRECT_SPAN`` rows of a summary.
+``bucket`` rows of the data or ``DIRECT_SPAN`` rows of a summary. When the whole key
+range is narrower than one bucket, every group already fits in one task, and the scan is
+a plain window per group with no summary and no join.
 
 The carry is joined back on (group, bucket), the same keys the bucket window is
 partitioned by, so the big side is shuffled once and the join reuses that partitioning.
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = 1 << 12
+BUCKET = 1 << 16
 DIRECT_SPAN = 1 << 16
 
 _GROUP = "__scan_g"
@@ -65,6 +67,9 @@ def fill_down(
 
 
 def _fill(df, value, order, out, inclusive, bucket, span, level):
+    if span < bucket:
+        frame = Window.partitionBy(_GROUP).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(frame))
     b = f"__scan_b{level}"
     loc = f"__scan_l{level}"
     last = f"__scan_s{level}"
@@ -127,6 +132,9 @@ def running_sum(
 
 
 def _sum(df, value, order, out, inclusive, bucket, span, level):
+    if span < bucket:
+        frame = Window.partitionBy(_GROUP).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(frame), F.lit(0)))
     b = f"__sum_b{level}"
     loc = f"__sum_l{level}"
     tot = f"__sum_t{level}"
