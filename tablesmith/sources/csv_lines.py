@@ -66,8 +66,13 @@ def field_value(raw) -> "F.Column":
 
 
 def parse_fields(record) -> "F.Column":
-    """Array of field values of a CSV record."""
-    return F.transform(split_fields(record), field_value)
+    """Array of field values of a CSV record.
+
+    A record without a double quote is split on commas directly; only records that
+    hold a quote go through the field regex.
+    """
+    plain = F.transform(F.split(record, ",", -1), lambda v: F.when(v != F.lit(""), v))
+    return F.when(record.contains('"'), F.transform(split_fields(record), field_value)).otherwise(plain)
 
 
 def line_states(lines: DataFrame, span: int | None = None) -> DataFrame:
@@ -76,8 +81,10 @@ def line_states(lines: DataFrame, span: int | None = None) -> DataFrame:
     Line 0 of a file is its header and is not part of any record.
     """
     body = lines.filter(F.col("line_no") >= 1)
-    q0 = F.col("line").rlike(ENDS_OPEN_FROM_OUTSIDE)
-    q1 = F.col("line").rlike(ENDS_OPEN_FROM_INSIDE)
+    # a line without a double quote keeps the state it starts with
+    has_quote = F.col("line").contains('"')
+    q0 = has_quote & F.col("line").rlike(ENDS_OPEN_FROM_OUTSIDE)
+    q1 = ~has_quote | F.col("line").rlike(ENDS_OPEN_FROM_INSIDE)
     d = body.withColumn("__q0", q0).withColumn("__q1", q1)
     d = d.withColumn("__neg", (F.col("__q0") & ~F.col("__q1")).cast("long"))
     if span is None:
