@@ -40,6 +40,13 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.withColumn(_GROUP, F.lit(0))
 
 
+def _group_window(by: Sequence[str], order: str, inclusive: bool):
+    # Partitioned by the group columns themselves, so consecutive scans over the same
+    # groups share one shuffle.
+    w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(order)
+    return w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+
+
 def _bucket_col(order: str, bucket: int) -> Column:
     return F.floor(F.col(order) / F.lit(bucket)).cast("long")
 
@@ -61,6 +68,9 @@ def fill_down(
     out = out or value
     if span is None:
         span = key_span(df, order)
+    if span < bucket:
+        frame = _group_window(by, order, inclusive)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(frame))
     g = _with_group(df, by)
     res = _fill(g, value, order, out, inclusive, bucket, span, 0)
     return res.drop(_GROUP)
@@ -125,6 +135,9 @@ def running_sum(
     """Add ``out``: the sum of ``value`` over rows at (or strictly before) each row's position."""
     if span is None:
         span = key_span(df, order)
+    if span < bucket:
+        v = value if isinstance(value, Column) else F.col(value)
+        return df.withColumn(out, F.coalesce(F.sum(v).over(_group_window(by, order, inclusive)), F.lit(0)))
     vcol = "__scan_v"
     d = _with_group(df, by).withColumn(vcol, value if isinstance(value, Column) else F.col(value))
     res = _sum(d, vcol, order, out, inclusive, bucket, span, 0)
