@@ -6,8 +6,9 @@ window partitioned by (group, bucket), and carry values across buckets through a
 with one row per bucket. The summary is scanned the same way, recursively, until it is
 small enough for one window per group, so no task ever holds more than about
 ``bucket`` rows of the data or ``DIRECT_SPAN`` rows of a summary. When the whole key
-range is narrower than one bucket, every group already fits in one task, and the scan is
-a plain window per group with no summary and no join.
+range is narrower than one bucket and the scan has groups, every group already fits in
+one task, and the scan is a plain window per group with no summary and no join. A scan
+without groups always takes the bucketed path, so its rows never gather in one task.
 
 The carry is joined back on (group, bucket), the same keys the bucket window is
 partitioned by, so the big side is shuffled once and the join reuses that partitioning.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = 1 << 16
+MIN_BUCKET = 1 << 12
 DIRECT_SPAN = 1 << 16
 
 _GROUP = "__scan_g"
@@ -40,6 +42,15 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.withColumn(_GROUP, F.lit(0))
 
 
+def _choose_bucket(df: DataFrame, by: Sequence[str], span: int) -> int:
+    # Grouped scans spread over their groups. A scan without groups gets about two
+    # buckets per shuffle partition, between MIN_BUCKET and BUCKET positions each.
+    if by:
+        return BUCKET
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_BUCKET, min(BUCKET, span // (2 * parts) + 1))
+
+
 def _group_window(by: Sequence[str], order: str, inclusive: bool):
     # Partitioned by the group columns themselves, so consecutive scans over the same
     # groups share one shuffle.
@@ -58,7 +69,7 @@ def fill_down(
     by: Sequence[str] = (),
     out: str | None = None,
     inclusive: bool = True,
-    bucket: int = BUCKET,
+    bucket: int | None = None,
     span: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at (inclusive) or strictly before each row.
@@ -68,7 +79,9 @@ def fill_down(
     out = out or value
     if span is None:
         span = key_span(df, order)
-    if span < bucket:
+    if bucket is None:
+        bucket = _choose_bucket(df, by, span)
+    if by and span < bucket:
         frame = _group_window(by, order, inclusive)
         return df.withColumn(out, F.last(value, ignorenulls=True).over(frame))
     g = _with_group(df, by)
@@ -77,9 +90,6 @@ def fill_down(
 
 
 def _fill(df, value, order, out, inclusive, bucket, span, level):
-    if span < bucket:
-        frame = Window.partitionBy(_GROUP).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(frame))
     b = f"__scan_b{level}"
     loc = f"__scan_l{level}"
     last = f"__scan_s{level}"
@@ -107,7 +117,7 @@ def previous_value(
     order: str,
     by: Sequence[str] = (),
     out: str | None = None,
-    bucket: int = BUCKET,
+    bucket: int | None = None,
     span: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the row directly before (null on the first row of a group).
@@ -129,13 +139,15 @@ def running_sum(
     by: Sequence[str] = (),
     out: str = "running_sum",
     inclusive: bool = True,
-    bucket: int = BUCKET,
+    bucket: int | None = None,
     span: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows at (or strictly before) each row's position."""
     if span is None:
         span = key_span(df, order)
-    if span < bucket:
+    if bucket is None:
+        bucket = _choose_bucket(df, by, span)
+    if by and span < bucket:
         v = value if isinstance(value, Column) else F.col(value)
         return df.withColumn(out, F.coalesce(F.sum(v).over(_group_window(by, order, inclusive)), F.lit(0)))
     vcol = "__scan_v"
@@ -145,9 +157,6 @@ def running_sum(
 
 
 def _sum(df, value, order, out, inclusive, bucket, span, level):
-    if span < bucket:
-        frame = Window.partitionBy(_GROUP).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(frame), F.lit(0)))
     b = f"__sum_b{level}"
     loc = f"__sum_l{level}"
     tot = f"__sum_t{level}"
@@ -172,7 +181,7 @@ def number_rows(
     order: str,
     by: Sequence[str] = (),
     out: str = "row_index",
-    bucket: int = BUCKET,
+    bucket: int | None = None,
     span: int | None = None,
 ) -> DataFrame:
     """Add ``out``: a dense 0-based position by ``order`` (integral, unique per group)."""
