@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from itertools import combinations_with_replacement
 from zlib import crc32
 
@@ -34,23 +33,6 @@ END_ID = 1
 SPECIAL = {"<|endoftext|>": 50256}
 #: How byte-level BPE splits text into pieces that are merged on their own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Coarser pieces at borders of PIECES, and the texts where they could differ.
-CHUNKS = re.compile(r" ?[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+(?![^ \t\n\r\f\v])|[ \t\n\r\f\v]+")
-UNSAFE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]|<\|endoftext")
-CACHED = 400_000
-
-
-class ChunkIds(dict):
-    """Ids of recent text chunks as little-endian 32-bit numbers, encoded on first use."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encoding = encoding
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encoding.encode(chunk, allowed_special="all"), dtype="<u4").tobytes()
-        if len(self) < CACHED:
-            self[chunk] = ids
-        return ids
 
 
 def text_encoder(folder: str | None = None):
@@ -61,14 +43,7 @@ def text_encoder(folder: str | None = None):
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    cache = ChunkIds(encoding)
-
-    def encode(text: str) -> bytes:
-        if UNSAFE.search(text):
-            return np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-        return b"".join(map(cache.__getitem__, CHUNKS.findall(text)))
-
-    return encode
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def combinations_filling(units: int = UNITS, depth: int = 3) -> np.ndarray:
