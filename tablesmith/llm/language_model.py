@@ -30,8 +30,8 @@ from tablesmith.session import pin
 
 ORDER = 6
 SYMBOL_BITS = 9  # byte + 1, so that 0 can mean "no byte"
-TRIE_ENTRIES = 2_000_000
-FREQUENT_WORDS = 200_000
+TRIE_ENTRIES = 1_000_000
+FREQUENT_WORDS = 100_000
 SPACE, END = 32, 10
 LOG10 = np.log(10)
 
@@ -117,9 +117,9 @@ def build_trie(keys: np.ndarray, counts: np.ndarray) -> ByteTrie:
         excluded = np.add.reduceat(shorter, first) if len(own) else np.zeros(0)
         escape = 0.5 * kinds / total / np.maximum(1 - excluded, 1e-12)
         trie.keys.append(own)
-        trie.chances.append(np.log(chance))
+        trie.chances.append(np.log(chance).astype(np.float32))
         trie.contexts.append(contexts)
-        trie.escapes.append(np.log(escape))
+        trie.escapes.append(np.log(escape).astype(np.float32))
         lower_keys, lower = own, chance
     return trie
 
@@ -231,11 +231,11 @@ def train(docs: DataFrame, trie_entries: int = TRIE_ENTRIES, frequent_words: int
     words = pin(by_part.groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     contexts = pin(count_contexts(by_part))
-    grams = contexts.where(most_frequent(contexts, trie_entries)).toPandas()
+    contexts = contexts.where(most_frequent(contexts, trie_entries))
     end = np.uint64((SPACE + 1) << SYMBOL_BITS | (END + 1))
     tries = []
     for number in sorted(texts) or [0]:
-        own = grams[grams["part"] == number]
+        own = contexts.where(F.col("part") == number).select("key", "n").toPandas()
         keys = np.r_[own["key"].to_numpy(np.int64).view(np.uint64), end]
         tries.append(build_trie(keys, np.r_[own["n"].to_numpy(np.float64), texts.get(number, 1)]))
     all_texts = sum(texts.values())
