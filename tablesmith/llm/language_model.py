@@ -32,6 +32,7 @@ ORDER = 6
 SYMBOL_BITS = 9  # byte + 1, so that 0 can mean "no byte"
 TRIE_ENTRIES = 1_000_000
 FREQUENT_WORDS = 100_000
+TEXTS_AT_ONCE = 2500
 SPACE, END = 32, 10
 LOG10 = np.log(10)
 
@@ -63,11 +64,8 @@ class ByteTrie:
     contexts: list[np.ndarray]
     escapes: list[np.ndarray]
 
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """Log10 chance of each word and the space after it."""
-        if not words:
-            return np.zeros(0)
-        keys, before = byte_contexts(words)
+    def log_chances(self, keys: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Log chance of the byte of each key after the ``before`` bytes that the key holds."""
         total = np.zeros(len(keys))
         open_ = np.arange(len(keys))
         for order in range(ORDER, -1, -1):
@@ -80,8 +78,7 @@ class ByteTrie:
             total[lost[seen]] += self.escapes[order][place[seen]]
             open_ = np.concatenate([open_[before[open_] < order], lost])
         total[open_] -= np.log(256)
-        ends = np.cumsum([len(w) + 1 for w in words])
-        return np.add.reduceat(total, np.r_[0, ends[:-1]]) / LOG10
+        return total
 
     def end_score(self) -> float:
         """Log10 chance that a text ends instead of going on with a word."""
@@ -89,6 +86,16 @@ class ByteTrie:
         return float(self.chances[1][place[0]] / LOG10) if known[0] else -np.log10(256)
 
 
+def word_scores(tries: list[ByteTrie], words: list[bytes]) -> np.ndarray:
+    """Log10 chance of each word and the space after it, in each trie: words x tries."""
+    if not words:
+        return np.zeros((0, len(tries)))
+    keys, before = byte_contexts(words)
+    keys, first, place = np.unique(keys, return_index=True, return_inverse=True)  # words share most of their contexts
+    starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
+    return np.stack([np.add.reduceat(t.log_chances(keys, before[first])[place], starts) for t in tries], axis=1) / LOG10
+
+
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each key in a sorted table, and whether it is there."""
     if not len(table):
@@ -247,7 +254,7 @@ def train(docs: DataFrame, trie_entries: int = TRIE_ENTRIES, frequent_words: int
         ~often,
         {w: i for i, w in enumerate(frequent)},
         top["n"].to_numpy(np.int64),
-        np.stack([t.word_scores(frequent) for t in tries], axis=1),
+        word_scores(tries, frequent),
         tries,
         np.log10([texts[n] / all_texts for n in sorted(texts)] or [1.0]),
         total[0] + all_texts,
@@ -281,12 +288,13 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 known.append(len(often) + (end_count > 0))
                 base.append(counts[often].sum() + np.log10(end_count + 1.0))
                 total.append(scores[often].sum(axis=0) + end_scores)
-            kinds = sorted({w for words in rare for w in words})
-            place_of = {w: i for i, w in enumerate(kinds)}
-            costs = np.stack([t.word_scores(kinds) for t in tries], axis=1)
-            for at, words in enumerate(rare):
-                if words:
-                    total[at] += costs[[place_of[w] for w in words]].sum(axis=0)
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                some = rare[at : at + TEXTS_AT_ONCE]
+                place_of = {w: i for i, w in enumerate(dict.fromkeys(w for words in some for w in words))}
+                costs = word_scores(tries, list(place_of))
+                for text, words in enumerate(some, at):
+                    if words:
+                        total[text] += costs[[place_of[w] for w in words]].sum(axis=0)
             return [tokens, known, base, [log10_sum(t) for t in total], rare]
 
         return work
