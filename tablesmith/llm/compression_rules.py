@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tablesmith.llm.texts import with_text_columns
 
 #: (bytes from which the band holds, smallest ratio, largest ratio) of compressed to plain size.
-BANDS = ((0, 0.0, inf), (128, 0.35, 1.1), (256, 0.32, 0.95), (1024, 0.25, 0.85), (4096, 0.20, 0.80), (32768, 0.15, 0.80))
+BANDS = ((0, 0.0, inf), (128, 0.35, 1.1), (256, 0.32, 0.95), (1024, 0.25, 0.75), (4096, 0.20, 0.72), (32768, 0.15, 0.72))
 CHUNK = 4096
 BAD_CHUNKS = 0.4
 LEVEL = 3

@@ -72,19 +72,20 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.nda
             label = label[label]
 
 
-def bounded_sample(rows: DataFrame, limit: int, key: str = "doc_id", by: str | None = None) -> DataFrame:
+def bounded_sample(rows: DataFrame, limit: int, key: str = "doc_id", by: str | None = None, strata: int = 1000) -> DataFrame:
     """About ``limit`` rows at most, chosen by a hash of ``key``, so that reruns agree.
 
-    With ``by``, every value of that column gets an equal share of the limit, and rare values
-    keep all their rows. The limit holds on average; a table below it is returned whole.
+    With ``by``, each of the ``strata`` most frequent values of that column gets an equal share of
+    the limit, and the rarer of them keep all their rows. The limit holds on average; a table below it is returned whole.
     """
     chance = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     if by is None:
         return rows.where(chance < limit / max(rows.count(), 1))
     sizes = rows.groupBy(F.col(by).alias("stratum")).agg(F.count("*").alias("stratum_rows"))
+    sizes = sizes.orderBy(F.desc("stratum_rows"), "stratum").limit(strata)
     share = limit / max(sizes.count(), 1)
     return (
-        rows.join(sizes, rows[by] == sizes["stratum"])
+        rows.join(F.broadcast(sizes), rows[by] == sizes["stratum"])
         .where(chance * F.col("stratum_rows") < share)
         .drop("stratum", "stratum_rows")
     )
