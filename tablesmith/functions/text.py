@@ -37,7 +37,7 @@ def collapse_whitespace(c: Column) -> Column:
 
 def tidy_whitespace(c: Column) -> Column:
     """Collapse whitespace runs, trim both ends, and turn an empty result into null."""
-    t = F.regexp_replace(F.regexp_replace(c, WHITESPACE_RUN, " "), r"^ | $", "")
+    t = F.regexp_replace(F.regexp_replace(c, WHITESPACE_RUN, " "), r"^ | \z", "")
     return F.when(t != F.lit(""), t)
 
 
@@ -80,7 +80,7 @@ def unescape_html_repeat(c: Column, extra_passes: int = 10) -> tuple[Column, Col
 
 # Java's '$' also matches before a final line break, so the patterns end with '\z'.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
-DECIMAL_TEXT = r"^[+-]?([0-9]+|([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+|[0-9]+\.[0-9]*|\.[0-9]+)\z"
 
 
@@ -91,7 +91,7 @@ def parse_long(c: Column) -> Column:
 
 def trim_spaces(c: Column) -> Column:
     """Remove leading and trailing spaces (U+0020 only)."""
-    return F.regexp_replace(c, r"^ +| +$", "")
+    return F.regexp_replace(c, r"^ +| +\z", "")
 
 
 def first_token(c: Column, sep: str = " ") -> Column:

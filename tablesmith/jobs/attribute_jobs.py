@@ -8,8 +8,18 @@ from tablesmith.jobs.common import table
 from tablesmith.operators import reshape, rows
 
 
+#: More attribute names than this point to a broken sheet.
+MAX_ATTRIBUTE_KEYS = 10_000
+
+
+def _checked(sheet: DataFrame) -> DataFrame:
+    """The sheet; raises if it has more than MAX_ATTRIBUTE_KEYS distinct attribute names."""
+    reshape.discover_keys(sheet, "attr_key", "line_id", limit=MAX_ATTRIBUTE_KEYS)
+    return sheet
+
+
 def _sheet(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "attribute_rows")
+    return _checked(table(spark, folder, "attribute_rows"))
 
 
 def columnize_attributes(spark: SparkSession, folder: str) -> DataFrame:

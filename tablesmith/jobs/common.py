@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tablesmith import REGISTER_COLUMNS
 from tablesmith.plans.scan import number_rows
 from tablesmith.session import output_dir
-from tablesmith.sources.csv_lines import parse_records
+from tablesmith.sources.csv_lines import parse_records, parse_with_quarantine
 from tablesmith.sources.text_out import delimited_records, write_records
 
 
@@ -49,7 +50,15 @@ def underscore_names(df: DataFrame) -> DataFrame:
 
 
 def job_output(spark: SparkSession, name: str) -> str:
-    return f"{output_dir(spark)}/{name}"
+    """A new folder for one run of a job, so that no run changes the result of another."""
+    return f"{output_dir(spark)}/{name}/{uuid4().hex}"
+
+
+def job_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """As parsed_table; the malformed records are written as the job's quarantine."""
+    records, malformed = parse_with_quarantine(register_lines(spark, folder))
+    malformed.write.parquet(job_output(spark, f"{name}_quarantine"))
+    return records.select("row_index", *REGISTER_COLUMNS)
 
 
 def write_rows_job(

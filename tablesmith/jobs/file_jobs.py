@@ -8,6 +8,7 @@ output folder, and returns the rows (or the written records) as a DataFrame.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark import StorageLevel
@@ -18,8 +19,8 @@ from tablesmith import REGISTER_COLUMNS as COLS
 from tablesmith.functions import text as T
 from tablesmith.jobs.common import (
     job_output,
+    job_table,
     parsed_register,
-    parsed_table,
     register_lines,
     table,
     write_records_job,
@@ -31,6 +32,8 @@ from tablesmith.plans.scan import number_rows
 from tablesmith.sources import csv_lines
 from tablesmith.sources.text_out import keyed_records, write_records
 
+LOG = logging.getLogger(__name__)
+
 
 def parse_register_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records of all files in file order, numbered densely from 0."""
@@ -45,87 +48,92 @@ def validate_file_headers(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records of accepted files, also written as their own table."""
     q = csv_lines.quarantine(register_lines(spark, folder))
-    q.write.mode("overwrite").parquet(job_output(spark, "quarantine"))
-    return spark.read.parquet(job_output(spark, "quarantine"))
+    output = job_output(spark, "quarantine")
+    q.write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def job_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and records read, accepted and rejected per file.
 
-    ``timed_run_report`` returns the same table with the run's total and per-split seconds.
+    The run's total seconds and the average for each part are logged and written beside the report.
     """
-    return timed_run_report(spark, folder)[0]
+    report, timing = timed_run_report(spark, folder)
+    LOG.info("run report: %s", timing)
+    schema = "files long, seconds double, splits int, seconds_per_split double"
+    spark.createDataFrame([timing], schema).write.json(job_output(spark, "job_run_report_timing"))
+    return report
 
 
 def timed_run_report(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
-    """The run report, computed once, and its timing: total and per-split seconds."""
+    """The run report, computed once and written, and its timing: seconds in total and on average for each part."""
     t0 = time.time()
-    report = csv_lines.run_counts(register_lines(spark, folder)).cache()
-    n = report.count()
+    output = job_output(spark, "job_run_report")
+    csv_lines.run_counts(register_lines(spark, folder)).write.parquet(output)
     seconds = time.time() - t0
-    splits = max(1, spark.sparkContext.defaultParallelism)
-    timing = {"files": n, "seconds": seconds, "splits": splits, "seconds_per_split": seconds / splits}
-    return report, timing
+    report = spark.read.parquet(output)
+    splits = max(1, report.select(F.input_file_name().alias("part")).distinct().count())
+    return report, {"files": report.count(), "seconds": seconds, "splits": splits, "seconds_per_split": seconds / splits}
 
 
 def job_blank_down_comune(spark: SparkSession, folder: str) -> DataFrame:
     """Blank each Comune equal to the Comune directly above, across all files."""
-    d = rows.blank_down(parsed_table(spark, folder), "Comune", "row_index")
+    d = rows.blank_down(job_table(spark, folder, "job_blank_down_comune"), "Comune", "row_index")
     return write_rows_job(d, "job_blank_down_comune", COLS)
 
 
 def job_blank_out_insegna(spark: SparkSession, folder: str) -> DataFrame:
     """Set every Insegna cell to null."""
-    d = cells.blank_out(parsed_table(spark, folder), "Insegna", reserved=["row_index"])
+    d = cells.blank_out(job_table(spark, folder, "job_blank_out_insegna"), "Insegna", reserved=["row_index"])
     return write_rows_job(d, "job_blank_out_insegna", COLS)
 
 
 def job_add_column_new(spark: SparkSession, folder: str) -> DataFrame:
     """Insert a copy of Tipo named new at index 4."""
-    d = columns.add_column(parsed_table(spark, folder), "new", "Tipo", lambda v: v, 4, reserved=["row_index"])
+    d = columns.add_column(job_table(spark, folder, "job_add_column_new"), "new", "Tipo", lambda v: v, 4, reserved=["row_index"])
     return write_rows_job(d, "job_add_column_new", ["Nr", "Insegna", "Comune", "Tipo", "new", "Frazione", "Civico", "Indirizzo"])
 
 
 def job_move_tipo_column(spark: SparkSession, folder: str) -> DataFrame:
     """Move Tipo to index 6."""
-    d = columns.move_column(parsed_table(spark, folder), "Tipo", 6, reserved=["row_index"])
+    d = columns.move_column(job_table(spark, folder, "job_move_tipo_column"), "Tipo", 6, reserved=["row_index"])
     return write_rows_job(d, "job_move_tipo_column", columns.data_columns(d, ["row_index"]))
 
 
 def job_remove_tipo_column(spark: SparkSession, folder: str) -> DataFrame:
     """Drop Tipo."""
-    d = columns.remove_column(parsed_table(spark, folder), "Tipo", reserved=["row_index"])
+    d = columns.remove_column(job_table(spark, folder, "job_remove_tipo_column"), "Tipo", reserved=["row_index"])
     return write_rows_job(d, "job_remove_tipo_column", columns.data_columns(d, ["row_index"]))
 
 
 def job_remove_insegna_column(spark: SparkSession, folder: str) -> DataFrame:
     """Drop Insegna."""
-    d = columns.remove_column(parsed_table(spark, folder), "Insegna", reserved=["row_index"])
+    d = columns.remove_column(job_table(spark, folder, "job_remove_insegna_column"), "Insegna", reserved=["row_index"])
     return write_rows_job(d, "job_remove_insegna_column", columns.data_columns(d, ["row_index"]))
 
 
 def job_reorder_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Arrange the seven columns in the standard order."""
-    d = columns.reorder_columns(parsed_table(spark, folder), COLS, reserved=["row_index"])
+    d = columns.reorder_columns(job_table(spark, folder, "job_reorder_columns"), COLS, reserved=["row_index"])
     return write_rows_job(d, "job_reorder_columns", COLS)
 
 
 def job_lowercase_insegna(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-case every Insegna cell."""
-    d = cells.transform_cells(parsed_table(spark, folder), "Insegna", T.lower)
+    d = cells.transform_cells(job_table(spark, folder, "job_lowercase_insegna"), "Insegna", T.lower)
     return write_rows_job(d, "job_lowercase_insegna", COLS)
 
 
 def job_mass_edit_comune(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the Comune value VALDORNA with WALDORN, matching exactly."""
-    d = cells.mass_edit(parsed_table(spark, folder), "Comune", [{"from": ["VALDORNA"], "to": "WALDORN"}])
+    d = cells.mass_edit(job_table(spark, folder, "job_mass_edit_comune"), "Comune", [{"from": ["VALDORNA"], "to": "WALDORN"}])
     return write_rows_job(d, "job_mass_edit_comune", COLS)
 
 
 def job_split_insegna_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Cut Insegna into 1, 2 and 3 characters, guess their types, drop Insegna."""
     d = columns.split_by_lengths(
-        parsed_table(spark, folder), "Insegna", [1, 2, 3], guess=True, name_format="{column}_{i}", reserved=["row_index"]
+        job_table(spark, folder, "job_split_insegna_lengths"), "Insegna", [1, 2, 3], guess=True, name_format="{column}_{i}", reserved=["row_index"]
     )
     cols = columns.data_columns(d, ["row_index"])
     d = d.select("row_index", *[F.col(c).cast("string").alias(c) for c in cols])
@@ -142,7 +150,7 @@ def first_word_label(insegna, index) -> "F.Column":
 
 def job_composite_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Split Tipo, label Insegna, unescape Comune repeatedly, collapse Frazione spaces."""
-    d = parsed_table(spark, folder)
+    d = job_table(spark, folder, "job_composite_transform")
     d = columns.split_column(d, "Tipo", "-", guess=True, reserved=["row_index"])
     d = d.withColumn("Insegna", first_word_label(F.col("Insegna"), F.col("row_index")))
     d = d.withColumn("Comune", T.unescape_html_repeat(F.col("Comune"), 10)[0])
@@ -152,7 +160,7 @@ def job_composite_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_columnize_tipo_nr(spark: SparkSession, folder: str) -> DataFrame:
     """Pivot Nr into one column per Tipo value, with Civico as notes."""
-    d = parsed_table(spark, folder)
+    d = job_table(spark, folder, "job_columnize_tipo_nr")
     group = ["Insegna", "Comune", "Frazione", "Indirizzo"]
     keys = reshape.discover_keys(d, "Tipo", "row_index")
     m = reshape.columnize_maps(d, "Tipo", "Nr", "row_index", group, note="Civico")
@@ -164,7 +172,7 @@ def job_columnize_tipo_nr(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_sort_records_by_comune(spark: SparkSession, folder: str) -> DataFrame:
     """Sort whole records by Comune ignoring case, blanks last."""
-    d = parsed_table(spark, folder)
+    d = job_table(spark, folder, "job_sort_records_by_comune")
     d = rows.with_record_id(d, "Nr", "row_index", out="record_id", blank_is="null")
     crit = [rows.Criterion("Comune", case_sensitive=False, blank_position=2)]
     d = rows.sort_records(d, crit, "record_id", "row_index", out="new_index")
@@ -175,7 +183,7 @@ def job_sort_records_by_comune(spark: SparkSession, folder: str) -> DataFrame:
 def job_fold_frazione_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fold Frazione and Civico into key/value rows, skipping blank cells."""
     d = reshape.columns_to_rows(
-        parsed_table(spark, folder), "Frazione", 2, "key", "value", "row_index", ignore_blanks=True, fill_down=False, out="new_index"
+        job_table(spark, folder, "job_fold_frazione_rows"), "Frazione", 2, "key", "value", "row_index", ignore_blanks=True, fill_down=False, out="new_index"
     )
     d = d.withColumnRenamed("new_index", "row_index")
     return write_rows_job(d, "job_fold_frazione_rows", ["Nr", "Insegna", "Comune", "Tipo", "key", "value", "Indirizzo"])
@@ -183,7 +191,7 @@ def job_fold_frazione_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_spread_insegna_70(spark: SparkSession, folder: str) -> DataFrame:
     """Spread every 70 consecutive Insegna cells across 70 columns on the block's first row."""
-    d = reshape.rows_to_columns(parsed_table(spark, folder), "Insegna", 70, "row_index")
+    d = reshape.rows_to_columns(job_table(spark, folder, "job_spread_insegna_70"), "Insegna", 70, "row_index")
     d = number_rows(d.withColumnRenamed("row_index", "source_index"), "source_index", out="row_index")
     return write_records_job(d, "job_spread_insegna_70", columns.data_columns(d, ["row_index", "source_index"]))
 
@@ -211,15 +219,16 @@ def first_word_labels_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("file_name", "line_no", first_word_label(F.col("Insegna"), F.col("file_index")).alias("Insegna"))
 
 
-def run_recipe_job(spark: SparkSession, folder: str, recipe_id: int = 1, min_partitions: int = 0) -> DataFrame:
+def run_recipe_job(spark: SparkSession, folder: str, recipe_id: int = 1, min_partitions: int = 0, output: str | None = None) -> DataFrame:
     """Run a stored recipe end to end over the delivered files and report the timing.
 
     Reads the register files and the stored recipe, checks the recipe, applies it,
-    writes ordered CSV under the output folder and returns one report row.
+    writes ordered CSV to ``output``, a new folder (default: one under the output folder), and
+    returns one report row.
     """
     steps = recipe.load_recipe(table(spark, folder, "recipes"), recipe_id)
-    out = job_output(spark, f"recipe_{recipe_id}")
-    rep = recipe.run_job(spark, parsed_table(spark, folder), steps, out, min_partitions=min_partitions)
+    out = output or job_output(spark, f"recipe_{recipe_id}")
+    rep = recipe.run_job(spark, job_table(spark, folder, "run_recipe_job"), steps, out, min_partitions=min_partitions)
     rows_written = rep["rows"]
     schema = "recipe_id long, output string, rows long, seconds double, splits int, seconds_per_split double"
     return spark.createDataFrame(

@@ -156,8 +156,8 @@ def rename_frazione(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_line(street, number) -> "F.Column":
     """'street, number' from trimmed cells; the street alone without a number; null without a street."""
-    s = F.regexp_replace(street, r"^\s+|\s+$", "")
-    n = F.regexp_replace(number, r"^\s+|\s+$", "")
+    s = F.regexp_replace(street, r"^\s+|\s+\z", "")
+    n = F.regexp_replace(number, r"^\s+|\s+\z", "")
     return F.when(T.blank(s), F.lit(None)).when(T.blank(n), s).otherwise(F.concat(s, F.lit(", "), n))
 
 
@@ -385,7 +385,7 @@ def clean_register_standard(spark: SparkSession, folder: str) -> DataFrame:
     d = rows.sort_records(d, crit, "record_id", "row_index", out="new_index")
     d = d.select(F.col("new_index").alias("row_index"), "line_id", *COLS)
     path = job_output(spark, "register_clean")
-    d.repartitionByRange("row_index").sortWithinPartitions("row_index").write.mode("overwrite").parquet(path)
+    d.repartitionByRange("row_index").sortWithinPartitions("row_index").write.parquet(path)
     return spark.read.parquet(path)
 
 

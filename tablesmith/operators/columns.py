@@ -33,8 +33,12 @@ def _require(df: DataFrame, names: Sequence[str], reserved: Sequence[str]) -> No
 
 def _arrange(df: DataFrame, order: Sequence[str], reserved: Sequence[str], exprs: dict | None = None) -> DataFrame:
     exprs = exprs or {}
-    keep = [c for c in reserved if c in df.columns]
-    return df.select(*[F.col(c) for c in keep], *[exprs.get(c, F.col(c)).alias(c) for c in order])
+    names = [*[c for c in reserved if c in df.columns], *order]
+    if not exprs:
+        # By place, as pivoted columns may hold dots or differ from others only in case.
+        placed = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+        return placed.select(*[f"c{df.columns.index(c)}" for c in names]).toDF(*names)
+    return df.select(*[exprs.get(c, F.col(f"`{c}`")).alias(c) for c in names])
 
 
 def resolve(expr: Expr, base: Column) -> Column:
@@ -78,7 +82,7 @@ def add_column(
 def remove_column(df: DataFrame, name: str, reserved: Sequence[str] = ()) -> DataFrame:
     """Drop ``name``; dropping a column the table lacks is an error."""
     _require(df, [name], reserved)
-    return df.drop(name)
+    return _arrange(df, [c for c in data_columns(df, reserved) if c != name], reserved)
 
 
 def move_column(df: DataFrame, name: str, index: int, reserved: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,8 @@ with a bucketed running count, so positions stay dense and partition-independent
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +18,16 @@ from tablesmith.functions.text import blank
 from tablesmith.operators.columns import ColumnError, data_columns, literal_pattern
 from tablesmith.plans.scan import number_rows, running_sum
 
-MAX_PIVOT_KEYS = 10_000
+def discover_keys(df: DataFrame, key: str, order: str, limit: int | None = None) -> list[str]:
+    """Distinct non-blank keys in order of first appearance; raises above ``limit``, if given.
 
-
-def discover_keys(df: DataFrame, key: str, order: str, limit: int = MAX_PIVOT_KEYS) -> list[str]:
-    """Distinct non-blank keys in order of first appearance; raises above ``limit``.
-
-    A partial aggregate gives one row per key; at most ``limit + 1`` reach the driver.
+    A partial aggregate gives one row per key. Each key becomes a column, so the driver must
+    know them all; with a limit, at most ``limit + 1`` reach it.
     """
     firsts = df.filter(~blank(F.col(key))).groupBy(key).agg(F.min(order).alias("__first"))
-    rows = firsts.orderBy("__first").limit(limit + 1).collect()
-    if len(rows) > limit:
+    firsts = firsts.orderBy("__first")
+    rows = (firsts if limit is None else firsts.limit(limit + 1)).collect()
+    if limit is not None and len(rows) > limit:
         raise ColumnError(f"more than {limit} distinct keys in {key!r}")
     return [r[key] for r in rows]
 
@@ -191,7 +192,7 @@ def rows_to_columns(
     d = d.withColumn("__cells", F.array_sort("__cells"))
     new = {nm: F.when(first, F.get(F.col("__cells"), i)["v"]) for i, nm in enumerate(names)}
     rest = [c for c in cols if c != column]
-    keep = first | F.greatest(*[F.col(c).isNotNull() for c in rest]) if rest else first
+    keep = first | reduce(or_, [F.col(f"`{c}`").isNotNull() for c in rest]) if rest else first
     at = cols.index(column)
     order = cols[:at] + names + cols[at + 1 :]
     d = d.filter(keep)
@@ -249,5 +250,5 @@ def merge_rows(
     d = df.join(firsts, record).join(merged, record, "left")
     is_first = F.col(order) == F.col("__first")
     d = d.withColumn(column, F.when(is_first, F.col("__merged")))
-    filled = F.greatest(*[~blank(F.col(c)) for c in cols])
+    filled = reduce(or_, [~blank(F.col(f"`{c}`")) for c in cols])
     return d.filter(filled).drop("__first", "__merged")

@@ -101,9 +101,16 @@ class Criterion:
         if self.value_type == "number":
             t = F.trim(v)
             ok = t.rlike(NUMBER_TEXT)
-            key = F.when(ok, t.try_cast("double"))
+            # Doubles order numbers of any size; the decimal tells apart those they round together.
+            key = F.when(ok, F.struct(t.try_cast("double").alias("near"), t.try_cast("decimal(38,9)").alias("exact")))
             rank = F.when(blank(v), self.blank_position).when(ok, 0).otherwise(self.error_position)
             return key, rank
+        if self.value_type in ("date", "boolean"):
+            value = F.trim(v).try_cast("timestamp" if self.value_type == "date" else "boolean")
+            rank = F.when(blank(v), self.blank_position).when(value.isNotNull(), 0).otherwise(self.error_position)
+            return value, rank
+        if self.value_type not in ("string", "text"):
+            raise ValueError(f"cannot sort by value type {self.value_type!r}")
         key = v if self.case_sensitive else F.lower(v)
         key = F.when(~blank(v), key)
         rank = F.when(blank(v), self.blank_position).otherwise(0)

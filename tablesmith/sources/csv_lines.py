@@ -105,8 +105,8 @@ def line_states(lines: DataFrame, span: int | None = None) -> DataFrame:
 def csv_records(lines: DataFrame) -> DataFrame:
     """Group lines into CSV records: file_name, line_no (first line), raw, open_quote.
 
-    A line that starts and ends outside quotes is a record on its own and goes through
-    without a shuffle. Only lines of multi-line records are grouped, by the first line
+    All lines are dealt out by file and line range to learn where quotes are open. A line that
+    starts and ends outside quotes is a record on its own. Only lines of multi-line records are grouped, by the first line
     of their record. The line-number span is measured once, on the raw lines, and bounds
     every scan below.
     """
@@ -182,20 +182,39 @@ def parse_records(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS,
 
     row_index orders by file_name, then line_no, densely from 0. Copies are kept.
     """
-    recs = classify_records(lines, expected).filter((F.col("status") == "ok") & F.col("header_ok"))
+    if numbered:
+        return parse_with_quarantine(lines, expected)[0]
+    return _accepted(classify_records(lines, expected), expected)
+
+
+def _accepted(records: DataFrame, expected: Sequence[str]) -> DataFrame:
     cols = [F.get(F.col("fields"), i).alias(name) for i, name in enumerate(expected)]
-    table = recs.select("file_name", "line_no", *cols)
-    if not numbered:
-        return table
-    # The parse is the costly part (regex scans and ordered line states); numbering
-    # reads the table several times, so it starts from the written records.
-    table = grouped_index(pin(table), "file_name", "line_no", out="row_index")
-    return table.select("row_index", "file_name", "line_no", *expected)
+    return records.filter((F.col("status") == "ok") & F.col("header_ok")).select("file_name", "line_no", *cols)
+
+
+def parse_with_quarantine(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """The numbered table of parse_records and the malformed records of quarantine, from one parse.
+
+    The parse is the costly part (regex scans and ordered line states); numbering reads the
+    table several times, so both results start from the written records.
+    """
+    bad = F.col("status") == "bad"
+    records = pin(
+        classify_records(lines, expected)
+        .filter(F.col("header_ok") & (F.col("status") != "skip"))
+        .withColumns({"raw": F.when(bad, F.col("raw")), "fields": F.when(~bad, F.col("fields"))})
+    )
+    table = grouped_index(_accepted(records, expected), "file_name", "line_no", out="row_index")
+    return table.select("row_index", "file_name", "line_no", *expected), _malformed(records)
 
 
 def quarantine(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
     """Malformed records of accepted files: file_name, line_no, field_count, reason, raw."""
-    recs = classify_records(lines, expected).filter((F.col("status") == "bad") & F.col("header_ok"))
+    return _malformed(classify_records(lines, expected))
+
+
+def _malformed(records: DataFrame) -> DataFrame:
+    recs = records.filter((F.col("status") == "bad") & F.col("header_ok"))
     reason = F.when(F.col("open_quote"), "open quote").otherwise("fields")
     return recs.select("file_name", "line_no", "field_count", reason.alias("reason"), "raw")
 

@@ -93,9 +93,9 @@ def _header_field(name: str, sep: str) -> str:
 
 
 def write_records(records: DataFrame, path: str, order: str = "record_no", value: str = "record") -> None:
-    """Write text part files in ``order``; the output folder is replaced on every run."""
+    """Write text part files in ``order`` to a new folder."""
     ordered = records.repartitionByRange(order).sortWithinPartitions(order).select(value)
-    ordered.write.mode("overwrite").option("compression", "none").text(path)
+    ordered.write.option("compression", "none").text(path)
 
 
 def write_delimited(df: DataFrame, order: str, path: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:

@@ -35,6 +35,7 @@ def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = 1)
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")  # files count by when they land, however old they are
         .parquet(landing)
     )
 
