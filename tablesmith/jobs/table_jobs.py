@@ -22,6 +22,7 @@ from tablesmith.jobs.common import (
 from tablesmith.operators import cells, columns, profile, reshape, rows
 from tablesmith.plans import recipe
 from tablesmith.plans.scan import number_rows
+from tablesmith.session import pin
 from tablesmith.sources.text_out import write_json_lines
 
 
@@ -378,7 +379,8 @@ def clean_register_standard(spark: SparkSession, folder: str) -> DataFrame:
     # records start at a non-null Nr as it stands after tidying, before any edit
     d = d.withColumn("__nr", F.col("Nr"))
     d = d.withColumn("Comune", T.upper(T.unescape_html_repeat(F.col("Comune"), 10)[0]))
-    d = cells.edit_with_rules(d, table(spark, folder, "edit_rules"), COLS)
+    # numbering, records and the sort each read the edited register several times
+    d = pin(cells.edit_with_rules(d, table(spark, folder, "edit_rules"), COLS))
     d = number_rows(d, "line_id", out="row_index")
     d = rows.with_record_id(d, "__nr", "row_index", blank_is="null")
     crit = [rows.Criterion("Comune", case_sensitive=True, blank_position=2)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.text import blank
 from tablesmith.operators.columns import Expr, _require, resolve
+from tablesmith.session import pin
 
 
 def transform_cells(
@@ -131,7 +132,8 @@ def edit_with_rules(df: DataFrame, rules: DataFrame, columns: Sequence[str]) ->
     )
     lookup = exact.unionByName(blank_keys)
     w = Window.partitionBy("column_name", "k_null", "k_text").orderBy(F.col("prio").desc())
-    lookup = lookup.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).drop("__r", "prio")
+    # resolved once, then read by the join of every column
+    lookup = pin(lookup.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).drop("__r", "prio"))
     out = df
     for c in columns:
         lk = lookup.filter(F.col("column_name") == c).select(

@@ -62,9 +62,8 @@ def keyed_records(
 
     ``maps`` lists (map column, keys, header format); each adds one field per key, read
     from the map (a missing key is an empty field), and one header name per key from
-    ``header format`` (``'{key}'``, ``'Civico : {key}'``). The fields of a map are built
-    by one higher-order expression over the key list, so a pivot to thousands of
-    columns stays a single compact expression instead of thousands of columns.
+    ``header format`` (``'{key}'``, ``'Civico : {key}'``). Most rows fill a few of thousands
+    of fields: only those are formatted, in key order, and separators fill the gaps.
     """
     spark = df.sparkSession
     names = list(columns) + [fmt.format(key=k) for _, keys, fmt in maps for k in keys]
@@ -73,17 +72,25 @@ def keyed_records(
     parts = [format_field(F.col(c), sep) for c in columns]
     for col, keys, _ in maps:
         if keys:
-            karr = F.array(*[F.lit(k) for k in keys])
-            parts.append(F.array_join(F.transform(karr, _map_field(col, sep)), sep))
+            parts.append(_sparse_fields(F.col(col), keys, sep))
     body = df.select((F.col(order) + 1).cast("long").alias("record_no"), F.concat_ws(sep, *parts).alias("record"))
     return header.unionByName(body)
 
 
-def _map_field(col: str, sep: str):
-    def field(k: Column) -> Column:
-        return format_field(F.col(col)[k], sep)
+def _sparse_fields(cells: Column, keys: Sequence[str], sep: str) -> Column:
+    """One field for each of ``keys``, joined by ``sep``; those that the map lacks are empty."""
+    places = F.array(*[F.lit(k) for k in keys])
 
-    return field
+    def placed(entry: Column) -> Column:
+        return F.struct(F.array_position(places, entry["key"]).cast("int").alias("at"), format_field(entry["value"], sep).alias("field"))
+
+    def append(done: Column, entry: Column) -> Column:
+        gap = F.repeat(F.lit(sep), entry["at"] - done["at"])
+        return F.struct(F.concat(done["text"], gap, F.coalesce(entry["field"], F.lit(""))).alias("text"), entry["at"].alias("at"))
+
+    entries = F.array_sort(F.filter(F.transform(F.map_entries(cells), placed), lambda e: e["at"] > 0))
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
+    return F.aggregate(entries, start, append, lambda done: F.concat(done["text"], F.repeat(F.lit(sep), F.lit(len(keys)) - done["at"])))
 
 
 def _header_field(name: str, sep: str) -> str:

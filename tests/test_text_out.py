@@ -66,3 +66,12 @@ def test_json_lines_in_order(spark):
     assert [d["row_index"] for d in docs] == list(range(len(rows)))
     for d, r in zip(docs, sorted(rows)):
         assert d == {"row_index": r[0], **{c: v for c, v in zip(REGISTER_COLUMNS, r[1:]) if v is not None}}
+
+
+def test_fields_from_maps_keep_their_places(spark):
+    from tablesmith.sources.text_out import keyed_records
+
+    cells = [{"b": "1"}, {"d": 'x,"y"', "a": "2"}, {}, {"a": "3", "b": "4", "c": "5", "d": "6", "other": "7"}]
+    df = spark.createDataFrame([(i, "g", c) for i, c in enumerate(cells)], "row_index long, g string, cells map<string,string>")
+    found = keyed_records(df, "row_index", ["g"], [("cells", ["a", "b", "c", "d"], "{key}")]).orderBy("record_no").collect()
+    assert [r["record"] for r in found] == ["g,a,b,c,d", "g,,1,,", 'g,2,,,"x,""y"""', "g,,,,", "g,3,4,5,6"]
