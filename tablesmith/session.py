@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "tablesmith.output.dir"
+#: Rows of a few short columns that every executor can hold, some tens of megabytes.
+BROADCAST_ROWS = 200_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -51,3 +54,11 @@ def pin(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def join_side(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Send ``df``, the narrow side of a join with ``rows`` rows, whole to every executor unless it has over ``limit``.
+
+    The wide side then stays where it was read. Beyond that size Spark shuffles both sides.
+    """
+    return F.broadcast(df) if rows <= limit else df

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tablesmith import REGISTER_COLUMNS
 from tablesmith.plans.order import grouped_index
-from tablesmith.plans.scan import fill_down, key_span, running_sum
-from tablesmith.session import pin
+from tablesmith.plans.scan import fill_down, key_span, previous_value, running_sum
+from tablesmith.session import BROADCAST_ROWS, join_side, pin
 
 # Regex parts (Java syntax). Possessive quantifiers and the unrolled quoted-field loop
 # keep matching linear and free of deep recursion on long cells.
@@ -75,20 +75,22 @@ def parse_fields(record) -> "F.Column":
     return F.when(record.contains('"'), F.transform(split_fields(record), field_value)).otherwise(plain)
 
 
-def line_states(lines: DataFrame, span: int | None = None) -> DataFrame:
-    """Add ``starts_open`` and ``ends_open`` to each line after the header line.
+def line_states(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Of each line with a double quote: file_name, line_no, ``starts_open`` and ``ends_open``; and the span of line_no.
 
-    Line 0 of a file is its header and is not part of any record.
+    Lines without one keep the state that they start with. Line 0 of a file is its header and
+    is not part of any record. Only flags are shuffled, never the text.
     """
-    body = lines.filter(F.col("line_no") >= 1)
-    # a line without a double quote keeps the state it starts with
-    has_quote = F.col("line").contains('"')
-    q0 = has_quote & F.col("line").rlike(ENDS_OPEN_FROM_OUTSIDE)
-    q1 = ~has_quote | F.col("line").rlike(ENDS_OPEN_FROM_INSIDE)
-    d = body.withColumn("__q0", q0).withColumn("__q1", q1)
+    d = pin(
+        lines.filter((F.col("line_no") >= 1) & F.col("line").contains('"')).select(
+            "file_name",
+            "line_no",
+            F.col("line").rlike(ENDS_OPEN_FROM_OUTSIDE).alias("__q0"),
+            F.col("line").rlike(ENDS_OPEN_FROM_INSIDE).alias("__q1"),
+        )
+    )
+    span = key_span(d, "line_no")
     d = d.withColumn("__neg", (F.col("__q0") & ~F.col("__q1")).cast("long"))
-    if span is None:
-        span = key_span(d, "line_no")
     # negations strictly before each line
     d = running_sum(d, "__neg", "line_no", by=["file_name"], out="__negs", inclusive=False, span=span)
     # a constant line fixes the state; store it pre-flipped by the negations before it
@@ -99,35 +101,44 @@ def line_states(lines: DataFrame, span: int | None = None) -> DataFrame:
     starts = F.coalesce(F.col("__last"), F.lit(False)) != flips
     d = d.withColumn("starts_open", starts)
     d = d.withColumn("ends_open", F.when(F.col("starts_open"), F.col("__q1")).otherwise(F.col("__q0")))
-    return d.drop("__q0", "__q1", "__neg", "__negs", "__carry", "__last")
+    return d.select("file_name", "line_no", "starts_open", "ends_open"), span
+
+
+def long_records(lines: DataFrame) -> DataFrame:
+    """Records of several lines: file_name, first, last; last is null where the quote never closes."""
+    states, span = line_states(lines)
+    turns = states.filter(F.col("starts_open") != F.col("ends_open")).withColumn("__up", -F.col("line_no"))
+    # the turn below a line that opens a quote is the line that closes it
+    turns = previous_value(turns, "line_no", "__up", by=["file_name"], out="last", span=span)
+    return turns.filter("ends_open").select("file_name", F.col("line_no").alias("first"), "last")
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame, unfinished: bool = True, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Group lines into CSV records: file_name, line_no (first line), raw, open_quote.
 
-    All lines are dealt out by file and line range to learn where quotes are open. A line that
-    starts and ends outside quotes is a record on its own. Only lines of multi-line records are grouped, by the first line
-    of their record. The line-number span is measured once, on the raw lines, and bounds
-    every scan below.
+    Records of one line stay where they were read, as long as at most ``broadcast_rows`` lines
+    belong to longer ones; only those are gathered. A quote that never closes takes the rest of
+    its file into one record, which is left out unless ``unfinished``.
     """
-    span = key_span(lines, "line_no")
-    d = line_states(lines, span=span)
-    single = d.filter(~F.col("starts_open") & ~F.col("ends_open")).select(
-        "file_name", "line_no", F.col("line").alias("raw"), F.lit(False).alias("open_quote")
+    body = lines.filter(F.col("line_no") >= 1).select("file_name", "line_no", "line")
+    long = pin(long_records(lines))
+    sizes = long.agg(F.coalesce(F.sum(F.col("last") - F.col("first") + 1), F.lit(0)), F.count_if(F.col("last").isNull())).first()
+    closed = long.filter("last IS NOT NULL").select(
+        "file_name", F.col("first").alias("__rec"), F.explode(F.sequence("first", "last")).alias("line_no")
     )
-    multi = d.filter(F.col("starts_open") | F.col("ends_open"))
-    multi = multi.withColumn("__start", F.when(~F.col("starts_open"), F.col("line_no")))
-    multi = fill_down(multi, "__start", "line_no", by=["file_name"], out="__rec", span=span)
-    grouped = multi.groupBy("file_name", "__rec").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line", "ends_open"))).alias("__parts")
-    )
-    multi_records = grouped.select(
-        "file_name",
-        F.col("__rec").alias("line_no"),
-        F.array_join(F.transform("__parts", lambda p: p["line"]), "\n").alias("raw"),
-        F.element_at("__parts", -1)["ends_open"].alias("open_quote"),
-    )
-    return single.unionByName(multi_records)
+    closed = join_side(closed, sizes[0], broadcast_rows)
+    tails = join_side(long.filter("last IS NULL").select("file_name", F.col("first").alias("__tail")), sizes[1], broadcast_rows)
+
+    in_tail = F.col("__tail").isNotNull() & (F.col("line_no") >= F.col("__tail"))
+    single = body.join(tails, "file_name", "left").filter(~in_tail).join(closed, ["file_name", "line_no"], "left_anti")
+    single = single.select("file_name", "line_no", F.col("line").alias("raw"), F.lit(False).alias("open_quote"))
+    parts = body.join(closed, ["file_name", "line_no"]).select("file_name", "__rec", "line_no", "line", F.lit(False).alias("open"))
+    if unfinished:
+        rest = body.join(tails, "file_name").filter(in_tail)
+        parts = parts.unionAll(rest.select("file_name", "__tail", "line_no", "line", F.lit(True)))
+    grouped = parts.groupBy("file_name", "__rec", "open").agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts"))
+    joined = F.array_join(F.transform("__parts", lambda p: p["line"]), "\n")
+    return single.unionAll(grouped.select("file_name", "__rec", joined, "open"))
 
 
 def header_checks(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
@@ -159,16 +170,16 @@ def header_checks(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS)
     return d.select("file_name", "header", accepted.alias("accepted"), problem.alias("problem"), "bom")
 
 
-def classify_records(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
-    """Every record after the header with its fate.
+def classify_records(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS, unfinished: bool = True) -> DataFrame:
+    """Every record after the header with its fate; ``unfinished`` as in csv_records.
 
     Columns: file_name, line_no, raw, open_quote, fields (values), field_count,
     header_ok, status ('ok', 'bad' or 'skip' for blank and header-copy records).
     """
     header_text = ",".join(expected)
-    recs = csv_records(lines)
+    recs = csv_records(lines, unfinished)
     heads = header_checks(lines, expected).select("file_name", F.col("accepted").alias("header_ok"))
-    recs = recs.join(heads, "file_name", "left")
+    recs = recs.join(join_side(heads, heads.count()), "file_name", "left")
     recs = recs.withColumn("fields", parse_fields(F.col("raw")))
     recs = recs.withColumn("field_count", F.size("fields").cast("int"))
     skip = (F.col("raw") == F.lit("")) | (F.col("raw") == F.lit(header_text))
@@ -182,9 +193,10 @@ def parse_records(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS,
 
     row_index orders by file_name, then line_no, densely from 0. Copies are kept.
     """
+    records = classify_records(lines, expected, unfinished=False)
     if numbered:
-        return parse_with_quarantine(lines, expected)[0]
-    return _accepted(classify_records(lines, expected), expected)
+        return _numbered(pin(_accepted(records, expected)), expected)
+    return _accepted(records, expected)
 
 
 def _accepted(records: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -204,8 +216,12 @@ def parse_with_quarantine(lines: DataFrame, expected: Sequence[str] = REGISTER_C
         .filter(F.col("header_ok") & (F.col("status") != "skip"))
         .withColumns({"raw": F.when(bad, F.col("raw")), "fields": F.when(~bad, F.col("fields"))})
     )
-    table = grouped_index(_accepted(records, expected), "file_name", "line_no", out="row_index")
-    return table.select("row_index", "file_name", "line_no", *expected), _malformed(records)
+    return _numbered(_accepted(records, expected), expected), _malformed(records)
+
+
+def _numbered(records: DataFrame, expected: Sequence[str]) -> DataFrame:
+    table = grouped_index(records, "file_name", "line_no", out="row_index")
+    return table.select("row_index", "file_name", "line_no", *expected)
 
 
 def quarantine(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:

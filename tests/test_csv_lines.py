@@ -184,3 +184,16 @@ def test_edge_case_verdicts(spark):
     assert rows[("d.csv", 1)].Nr is None
     bad = {(r.file_name, r.line_no): r.reason for r in csv_lines.quarantine(lines).collect()}
     assert bad == {("a.csv", 7): "fields", ("a.csv", 11): "open quote", ("d.csv", 2): "open quote"}
+
+
+def test_records_are_the_same_when_long_ones_are_too_many_to_broadcast(spark):
+    lines = spark.createDataFrame(made_up_lines(), "file_name string, line_no long, line string")
+    found = [collections.Counter(map(tuple, csv_lines.csv_records(lines, broadcast_rows=n).collect())) for n in (0, 1000)]
+    assert found[0] == found[1] and found[0]
+
+
+def test_text_of_one_line_records_is_not_shuffled(spark):
+    lines = spark.createDataFrame([("a.csv", 0, HEADER), ("a.csv", 1, '1,"x",,,,,')], "file_name string, line_no long, line string")
+    plan = csv_lines.parse_records(lines, numbered=False)._jdf.queryExecution().optimizedPlan().toString()
+    single = plan.split("Aggregate")[0]
+    assert "LeftAnti" in single and "strategy=broadcast" in single
