@@ -101,3 +101,11 @@ def first_token(c: Column, sep: str = " ") -> Column:
 
 def _quote_regex(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\/" else ch for ch in sep)
+
+
+def first_word_label(text: Column, index: Column) -> Column:
+    """'<first word> First Word Is All That Matters: <i mod 48> even|odd'; no word keeps the cell."""
+    word = first_token(text, " ")
+    parity = F.when(index % 2 == 0, F.lit(" even")).otherwise(F.lit(" odd"))
+    label = F.concat(word, F.lit(" First Word Is All That Matters: "), (index % 48).cast("string"), parity)
+    return F.when(word.isNotNull(), label).otherwise(text)

@@ -140,21 +140,22 @@ def job_split_insegna_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return write_rows_job(d, "job_split_insegna_lengths", cols)
 
 
-def first_word_label(insegna, index) -> "F.Column":
-    """'<first word> First Word Is All That Matters: <i mod 48> even|odd'; no word keeps the cell."""
-    word = T.first_token(insegna, " ")
-    parity = F.when(index % 2 == 0, F.lit(" even")).otherwise(F.lit(" odd"))
-    label = F.concat(word, F.lit(" First Word Is All That Matters: "), (index % 48).cast("string"), parity)
-    return F.when(word.isNotNull(), label).otherwise(insegna)
+#: Split the business types, label each sign, decode the town's entities, and collapse the hamlet's spaces.
+LABEL_AND_TIDY_RECIPE = [
+    {"op": "core/column-split", "columnName": "Tipo", "mode": "separator", "separator": "-", "guessCellType": True},
+    {
+        "op": "core/text-transform",
+        "columnName": "Insegna",
+        "expression": 'value.split(" ")[0] + " First Word Is All That Matters: " + mod(row.index, 48) + if(mod(row.index, 2) == 0, " even", " odd")',
+    },
+    {"op": "core/text-transform", "columnName": "Comune", "expression": "value.unescape('html')", "repeat": True, "repeatCount": 10},
+    {"op": "core/text-transform", "columnName": "Frazione", "expression": "value.replace(/\\s+/,' ')"},
+]
 
 
 def job_composite_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Split Tipo, label Insegna, unescape Comune repeatedly, collapse Frazione spaces."""
-    d = job_table(spark, folder, "job_composite_transform")
-    d = columns.split_column(d, "Tipo", "-", guess=True, reserved=["row_index"])
-    d = d.withColumn("Insegna", first_word_label(F.col("Insegna"), F.col("row_index")))
-    d = d.withColumn("Comune", T.unescape_html_repeat(F.col("Comune"), 10)[0])
-    d = d.withColumn("Frazione", T.collapse_whitespace(F.col("Frazione")))
+    d = recipe.apply_recipe(job_table(spark, folder, "job_composite_transform"), LABEL_AND_TIDY_RECIPE)
     return write_records_job(d, "job_composite_transform", columns.data_columns(d, ["row_index"]))
 
 
@@ -216,7 +217,7 @@ def per_file_sort_records_by_comune(spark: SparkSession, folder: str) -> DataFra
 def first_word_labels_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Label Insegna with its first word and the record's position within its file."""
     d = number_rows(parsed_register(spark, folder), "line_no", by=["file_name"], out="file_index")
-    return d.select("file_name", "line_no", first_word_label(F.col("Insegna"), F.col("file_index")).alias("Insegna"))
+    return d.select("file_name", "line_no", T.first_word_label(F.col("Insegna"), F.col("file_index")).alias("Insegna"))
 
 
 def run_recipe_job(spark: SparkSession, folder: str, recipe_id: int = 1, min_partitions: int = 0, output: str | None = None) -> DataFrame:

@@ -46,12 +46,12 @@ def transform_cells(
 
     new = once(old)
     if repeat > 0:
-        init = F.struct(new.alias("v"), (new != old).alias("go"))
+        init = F.struct(new.alias("v"), (~new.eqNullSafe(old)).alias("go"))
 
         def step(acc, _):
             nxt = once(acc["v"])
-            changed = acc["go"] & (nxt != acc["v"])
-            return F.struct(F.when(changed, nxt).otherwise(acc["v"]).alias("v"), F.coalesce(changed, F.lit(False)).alias("go"))
+            changed = acc["go"] & ~nxt.eqNullSafe(acc["v"])
+            return F.struct(F.when(changed, nxt).otherwise(acc["v"]).alias("v"), changed.alias("go"))
 
         new = F.aggregate(F.sequence(F.lit(1), F.lit(repeat)), init, step)["v"]
     if where is not None:
@@ -74,13 +74,14 @@ def mass_edit(
     column: str,
     edits: Sequence[dict],
     where: Column | None = None,
+    failed: Callable[[Column], Column] | None = None,
     reserved: Sequence[str] = (),
 ) -> DataFrame:
     """Replace listed values with targets, matching the value before the step exactly.
 
-    Each edit is ``{"from": [values], "fromBlank": bool, "to": text or None}``. Edits do
-    not chain; when two edits list the same value the later one wins. A blank edit
-    matches null and ''. For a long edit list held as a table, use ``edit_with_rules``.
+    Each edit is ``{"from": [values], "fromBlank": bool, "fromError": bool, "to": text or None}``.
+    Edits do not chain; when two edits list the same value the later one wins. A blank edit
+    matches null and '', an error edit the cells that ``failed`` marks. For a long edit list held as a table, use ``edit_with_rules``.
     """
     _require(df, [column], reserved)
     c = F.col(column)
@@ -94,6 +95,8 @@ def mass_edit(
             hit = hit | c.isin(values)
         if e.get("fromBlank"):
             hit = hit | blank(c)
+        if e.get("fromError") and failed is not None:
+            hit = hit | failed(c)
         result = F.when(hit, to).otherwise(result)
     if where is not None:
         result = F.when(F.coalesce(where, F.lit(False)), result).otherwise(c)

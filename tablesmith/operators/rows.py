@@ -117,9 +117,14 @@ class Criterion:
         return key, rank
 
 
-def sort_rows(df: DataFrame, criteria: Sequence[Criterion], order: str, out: str = "row_index") -> DataFrame:
-    """Stable sort by ``criteria``; ``out`` is the new dense position (ties keep ``order``)."""
-    keys = []
+def sort_rows(
+    df: DataFrame, criteria: Sequence[Criterion], order: str, out: str = "row_index", by: Sequence[str] = ()
+) -> DataFrame:
+    """Stable sort by ``criteria``; ``out`` is the new dense position (ties keep ``order``).
+
+    With ``by``, rows are sorted inside each group and groups keep their order.
+    """
+    keys = [F.col(b).asc() for b in by]
     d = df
     for i, c in enumerate(criteria):
         key, rank = c.key_and_rank()
