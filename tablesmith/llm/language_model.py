@@ -10,9 +10,12 @@ same wherever it stands.
 There is one trie for each language of the training texts. A text's chance is the sum over
 languages of its chance in that trie, so its own language isn't asked for.
 
-Words and contexts are counted over all training texts. The trie and a table of frequent words
-go to every task, both under a stated number of entries; the counts of all other words are
-joined in, which also keeps frequent words out of the shuffle.
+Words and contexts are counted over all training texts, and every count is used. Only the tops
+of the tries, contexts of up to TOP_ORDER bytes, go to every task: their number depends on the
+alphabets, not on the number of texts. Longer contexts stay a Spark table. Those that end in the
+same bytes meet in one task, which holds that branch of every trie, and each distinct word is
+scored once by the contexts of its bytes. A table of frequent words with their scores goes to
+every task; all other words are joined in, which also keeps frequent words out of the shuffle.
 """
 
 from __future__ import annotations
@@ -30,9 +33,10 @@ from tablesmith.session import pin
 
 ORDER = 6
 SYMBOL_BITS = 9  # byte + 1, so that 0 can mean "no byte"
-TRIE_ENTRIES = 1_000_000
+TOP_ORDER = 2
 FREQUENT_WORDS = 100_000
-TEXTS_AT_ONCE = 2500
+WORDS_AT_ONCE = 100_000
+CONTEXTS_AT_ONCE = 5000
 SPACE, END = 32, 10
 LOG10 = np.log(10)
 
@@ -68,7 +72,7 @@ class ByteTrie:
         """Log chance of the byte of each key after the ``before`` bytes that the key holds."""
         total = np.zeros(len(keys))
         open_ = np.arange(len(keys))
-        for order in range(ORDER, -1, -1):
+        for order in range(len(self.keys) - 1, -1, -1):
             here = open_[before[open_] >= order]
             key = keys[here] & np.uint64((1 << SYMBOL_BITS * (order + 1)) - 1)
             place, known = find(self.keys[order], key)
@@ -86,16 +90,6 @@ class ByteTrie:
         return float(self.chances[1][place[0]] / LOG10) if known[0] else -np.log10(256)
 
 
-def word_scores(tries: list[ByteTrie], words: list[bytes]) -> np.ndarray:
-    """Log10 chance of each word and the space after it, in each trie: words x tries."""
-    if not words:
-        return np.zeros((0, len(tries)))
-    keys, before = byte_contexts(words)
-    keys, first, place = np.unique(keys, return_index=True, return_inverse=True)  # words share most of their contexts
-    starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
-    return np.stack([np.add.reduceat(t.log_chances(keys, before[first])[place], starts) for t in tries], axis=1) / LOG10
-
-
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each key in a sorted table, and whether it is there."""
     if not len(table):
@@ -104,11 +98,17 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, table[place] == keys
 
 
-def build_trie(keys: np.ndarray, counts: np.ndarray) -> ByteTrie:
-    """Trie from the counts of the longest contexts; shorter ones are sums over the bytes left out."""
+def build_trie(keys: np.ndarray, counts: np.ndarray, top: ByteTrie | None = None, order: int = ORDER) -> ByteTrie:
+    """Trie up to ``order`` from the counts of the longest contexts; shorter ones are sums over the bytes left out.
+
+    With ``top``, the contexts that it has are taken from there, and only longer ones are built.
+    """
     trie = ByteTrie([], [], [], [])
     lower_keys, lower = np.zeros(0, dtype=np.uint64), np.zeros(0)
-    for order in range(ORDER + 1):
+    if top:
+        trie = ByteTrie(list(top.keys), list(top.chances), list(top.contexts), list(top.escapes))
+        lower_keys, lower = top.keys[-1], np.exp(top.chances[-1])
+    for order in range(len(trie.keys), order + 1):
         long_enough = keys >> np.uint64(SYMBOL_BITS * order) > 0
         own, group = np.unique(keys[long_enough] & np.uint64((1 << SYMBOL_BITS * (order + 1)) - 1), return_inverse=True)
         seen = np.bincount(group, weights=counts[long_enough], minlength=len(own))
@@ -124,17 +124,17 @@ def build_trie(keys: np.ndarray, counts: np.ndarray) -> ByteTrie:
         excluded = np.add.reduceat(shorter, first) if len(own) else np.zeros(0)
         escape = 0.5 * kinds / total / np.maximum(1 - excluded, 1e-12)
         trie.keys.append(own)
-        trie.chances.append(np.log(chance).astype(np.float32))
+        trie.chances.append(np.log(chance))
         trie.contexts.append(contexts)
-        trie.escapes.append(np.log(escape).astype(np.float32))
+        trie.escapes.append(np.log(escape))
         lower_keys, lower = own, chance
     return trie
 
 
-def log10_sum(logs: np.ndarray) -> float:
+def log10_sum(logs: list[Column]) -> Column:
     """Log10 of the sum of numbers given by their log10."""
-    most = logs.max()
-    return float(most + np.log10(np.power(10.0, logs - most).sum()))
+    most = F.array_max(F.array(*logs))
+    return most + F.log10(sum((F.pow(F.lit(10.0), log - most) for log in logs), F.lit(0.0)))
 
 
 def text_words(text: bytes | None) -> list[bytes]:
@@ -206,28 +206,73 @@ def count_contexts(words: DataFrame, held: int = 400_000) -> DataFrame:
     return counted.groupBy("part", "key").agg(F.sum("n").alias("n"))
 
 
+def word_scores(words: DataFrame, contexts: DataFrame, tops: dict[int, ByteTrie]) -> DataFrame:
+    """(word, s0, s1, ...): log10 chance of each word and the space after it, in the trie of each part.
+
+    ``words`` are distinct. They are taken in groups, each of which asks once for every context in it.
+    """
+    names = [f"s{i}" for i in range(len(tops))]
+    columns = ", ".join(f"{name} double" for name in names)
+    send = words.sparkSession.sparkContext.broadcast(tops)
+    words = pin(words.select("word"))
+    groups = F.lit(1 + words.count() // WORDS_AT_ONCE)
+    words = words.select(F.pmod(F.xxhash64("word"), groups).alias("chunk"), "word")
+    # Contexts with the same last bytes belong to one branch, so they share a place.
+    last = F.shiftright("key", SYMBOL_BITS).bitwiseAND(F.lit((1 << SYMBOL_BITS * (TOP_ORDER + 1)) - 1))
+    place = F.pmod(F.xxhash64(last), F.lit(64 + contexts.count() // CONTEXTS_AT_ONCE)).alias("place")
+
+    def ask(table: pa.Table) -> pa.Table:
+        keys = np.unique(byte_contexts(table.column("word").to_pylist())[0])
+        return pa.table({"chunk": np.full(len(keys), table.column("chunk")[0].as_py()), "key": keys.view(np.int64)})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, group = np.unique(asked.column("key").to_numpy().view(np.uint64), return_inverse=True)
+        before = sum((keys >> np.uint64(SYMBOL_BITS * back) > 0).astype(np.int64) for back in range(1, ORDER + 1))
+        parts, seen, counts = (known.column(c).to_numpy() for c in ("part", "key", "n"))
+        found = {"chunk": asked.column("chunk"), "key": asked.column("key")}
+        for name, (part, top) in zip(names, send.value.items(), strict=True):
+            own = parts == part
+            branch = build_trie(seen[own].view(np.uint64), counts[own].astype(np.float64), top)
+            found[name] = branch.log_chances(keys, before)[group] / LOG10
+        return pa.table(found)
+
+    def add_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        own = table.column("word").to_pylist()
+        keys = answers.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        at = order[np.searchsorted(keys[order], byte_contexts(own)[0])]
+        starts = np.cumsum([0] + [len(w) + 1 for w in own[:-1]])
+        return pa.table({"word": table.column("word")} | {n: np.add.reduceat(answers.column(n).to_numpy()[at], starts) for n in names})
+
+    asked = words.groupBy("chunk").applyInArrow(ask, "chunk long, key long").select(place, "chunk", "key")
+    known = contexts.select(place, "part", "key", "n")
+    answers = asked.groupBy("place").cogroup(known.groupBy("place")).applyInArrow(answer, f"chunk long, key long, {columns}")
+    return words.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(add_up, f"word binary, {columns}")
+
+
 @dataclass
 class LanguageModel:
-    """The tries, frequent words with their counts and scores, and the totals for add-one smoothing."""
+    """Counted contexts, the tops of their tries, frequent words with counts and scores, and the totals for add-one smoothing."""
 
     words: DataFrame  # (word, n) of all training words
     rare: Column  # which of them are not in ``frequent``
     frequent: dict[bytes, int]
     counts: np.ndarray
     scores: np.ndarray  # frequent words x tries
-    tries: list[ByteTrie]
+    contexts: DataFrame  # (part, key, n) of all training texts
+    tries: list[ByteTrie]  # their contexts of up to TOP_ORDER bytes
+    parts: list[int]  # the part of each trie
     shares: np.ndarray  # log10 share of the training texts of each trie
     tokens: int
     kinds: int
     texts: int
 
 
-def train(docs: DataFrame, trie_entries: int = TRIE_ENTRIES, frequent_words: int = FREQUENT_WORDS, languages: int = 8) -> LanguageModel:
+def train(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, languages: int = 8) -> LanguageModel:
     """Count the words of all texts and learn a trie for each of the most frequent languages.
 
-    Texts of other languages, or of none (null ``lang``), share one more trie. ``trie_entries``
-    and ``frequent_words`` bound what is sent to every task: the rarest contexts are left out of
-    the tries, where shorter ones replace them, and the rarer words are joined.
+    Texts of other languages, or of none (null ``lang``), share one more trie. ``frequent_words``
+    bounds the table of words that is sent to every task; the rarer words are joined.
     """
     sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages + 1).collect()
     names = [r["lang"] for r in sizes if r["lang"] is not None][:languages]
@@ -238,24 +283,28 @@ def train(docs: DataFrame, trie_entries: int = TRIE_ENTRIES, frequent_words: int
     words = pin(by_part.groupBy("word").agg(F.sum("n").alias("n")))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     contexts = pin(count_contexts(by_part))
-    contexts = contexts.where(most_frequent(contexts, trie_entries))
     end = np.uint64((SPACE + 1) << SYMBOL_BITS | (END + 1))
-    tries = []
+    short = F.col("key").bitwiseAND(F.lit((1 << SYMBOL_BITS * (TOP_ORDER + 1)) - 1))
+    short = contexts.groupBy("part", short.alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    tops = {}
     for number in sorted(texts) or [0]:
-        own = contexts.where(F.col("part") == number).select("key", "n").toPandas()
+        own = short[short["part"] == number]
         keys = np.r_[own["key"].to_numpy(np.int64).view(np.uint64), end]
-        tries.append(build_trie(keys, np.r_[own["n"].to_numpy(np.float64), texts.get(number, 1)]))
+        tops[number] = build_trie(keys, np.r_[own["n"].to_numpy(np.float64), texts.get(number, 1)], order=TOP_ORDER)
     all_texts = sum(texts.values())
     often = most_frequent(words, frequent_words) & (F.length("word") <= 64)
-    top = words.where(often).toPandas()
+    top = words.where(often)
+    top = top.join(word_scores(top, contexts, tops), "word").toPandas()
     frequent = [bytes(w) for w in top["word"]]
     return LanguageModel(
         words,
         ~often,
         {w: i for i, w in enumerate(frequent)},
         top["n"].to_numpy(np.int64),
-        word_scores(tries, frequent),
-        tries,
+        top[[f"s{i}" for i in range(len(tops))]].to_numpy(np.float64),
+        contexts,
+        list(tops.values()),
+        list(tops),
         np.log10([texts[n] / all_texts for n in sorted(texts)] or [1.0]),
         total[0] + all_texts,
         total[1] + (all_texts > 0),
@@ -267,15 +316,15 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Scores of every row from its whole text.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training), base_score
-    (log10 chance by add-one smoothed token counts) and score (log10 chance by the trie). A null
+    (log10 chance by add-one smoothed token counts) and score (log10 chance by the tries). A null
     or empty text is only its end. Repeated rows are scored like any other.
     """
     smoothing = float(np.log10(model.tokens + model.kinds + 1))
-    send = docs.sparkSession.sparkContext.broadcast((model.frequent, np.log10(model.counts + 1.0), model.scores, model.tries))
+    send = docs.sparkSession.sparkContext.broadcast((model.frequent, np.log10(model.counts + 1.0), model.scores))
     end_count, end_scores = model.texts, model.shares + [t.end_score() for t in model.tries]
 
     def start():
-        frequent, counts, scores, tries = send.value
+        frequent, counts, scores = send.value
 
         def work(texts):
             tokens, known, base, total, rare = [], [], [], [], []
@@ -288,30 +337,29 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 known.append(len(often) + (end_count > 0))
                 base.append(counts[often].sum() + np.log10(end_count + 1.0))
                 total.append(scores[often].sum(axis=0) + end_scores)
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                some = rare[at : at + TEXTS_AT_ONCE]
-                place_of = {w: i for i, w in enumerate(dict.fromkeys(w for words in some for w in words))}
-                costs = word_scores(tries, list(place_of))
-                for text, words in enumerate(some, at):
-                    if words:
-                        total[text] += costs[[place_of[w] for w in words]].sum(axis=0)
-            return [tokens, known, base, [log10_sum(t) for t in total], rare]
+            return [tokens, known, base, rare, *np.reshape(total, (len(texts), len(end_scores))).T]
 
         return work
 
-    fields = [("tokens", "long"), ("known", "long"), ("base", "double"), ("total", "double"), ("rare", "words")]
+    names = [f"s{i}" for i in range(len(model.tries))]
+    fields = [("tokens", "long"), ("known", "long"), ("base", "double"), ("rare", "words"), *[(name, "double") for name in names]]
     # The row numbers are those of written rows, so they stay the same when a task runs again.
     parts = pin(with_text_columns(docs, ["doc_id"], fields, start)).withColumn("row", F.monotonically_increasing_id())
-    counted = (
-        parts.select("row", F.explode("rare").alias("word"))
-        .join(model.words.where(model.rare), "word")
+    rare = parts.select("row", F.explode("rare").alias("word"))
+    scores = word_scores(rare.select("word").distinct(), model.contexts, dict(zip(model.parts, model.tries, strict=True)))
+    joined = (
+        rare.join(scores.join(model.words.where(model.rare), "word", "left"), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
+        .agg(
+            F.count("n").alias("more_known"),
+            F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
+            *[F.sum(name).alias(f"more_{name}") for name in names],
+        )
     )
-    return parts.drop("rare").join(counted, "row", "left").select(
+    return parts.drop("rare").join(joined, "row", "left").select(
         "doc_id",
         F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("tokens") * smoothing).alias("base_score"),
-        F.col("total").alias("score"),
+        log10_sum([F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in names]).alias("score"),
     )

@@ -123,3 +123,19 @@ def test_language_model_is_a_distribution_and_counts_exactly(spark, odd_docs, no
     assert len(odd) == 8 and {r["n_tokens"] for r in odd if r["doc_id"] in (2, 3, 4)} == {1}
     assert all(r["score"] < 0 for r in odd)
     assert language_model.score(odd_docs, language_model.train(no_docs)).count() == 8
+
+
+def test_language_model_uses_every_context(spark):
+    # Made-up words, so many that they have over a million different contexts.
+    letters = random.Random(5)
+    texts = [" ".join("".join(letters.choices(string.ascii_lowercase, k=10)) for _ in range(1000)) for _ in range(150)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    keys, counts = np.unique(language_model.byte_contexts(" ".join(texts).encode().split())[0], return_counts=True)
+    end = np.uint64((language_model.SPACE + 1) << language_model.SYMBOL_BITS | (language_model.END + 1))
+    trie = language_model.build_trie(np.r_[keys, end], np.r_[counts, len(texts)].astype(float))
+    assert len(keys) > 1_000_000
+    some = docs.where("doc_id < 3").unionByName(spark.createDataFrame([(200, "unseen wordsandmore", "en")], docs.schema))
+    found = {r["doc_id"]: r["score"] for r in language_model.score(some, language_model.train(docs, frequent_words=100)).collect()}
+    for doc, text in [*enumerate(texts[:3]), (200, "unseen wordsandmore")]:
+        whole = trie.log_chances(*language_model.byte_contexts(text.encode().split())).sum() / math.log(10) + trie.end_score()
+        assert math.isclose(found[doc], whole, rel_tol=1e-9)
