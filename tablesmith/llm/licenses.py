@@ -109,6 +109,9 @@ SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n|\n(?=\s*(?:[-*#/]|\(?\d+[.)]|\p{Lu}))"
 #: Laid out line by line, a notice is found even if its neighbours have no full stop.
 LINE_END = r"\n"
 
+#: Marks of comments at the start of a line.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:<!--|/\*+|\*+/|\*+|#+|//+!?|--+|;+|%+)(?=\s|$)[ \t]*"
+
 
 def normal_sentence(sentence: Column) -> Column:
     """Lower case, with one space for everything that is no letter or digit; list numbers are dropped."""
@@ -131,7 +134,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     Repeated rows are scanned like any other.
     """
     text = F.col("text")
-    hinted = F.when(text.rlike(HINT), text)
+    hinted = F.when(text.rlike(HINT), F.regexp_replace(text, COMMENT_MARKS, ""))
     cut = docs.select("doc_id", licence_sentences(hinted, SENTENCE_END).alias("wrapped"), licence_sentences(hinted, LINE_END).alias("lines"))
     longer = F.when(F.size("wrapped") >= F.size("lines"), F.col("wrapped")).otherwise(F.col("lines"))
     found = cut.select("doc_id", F.coalesce(longer, F.array().cast("array<string>")).alias("sentences"))
