@@ -104,11 +104,16 @@ RULES = (
 
 #: Every known sentence has one of these; other texts needn't be cut up.
 HINT = "(?i)licen[sc]e|permission|redistribut|copyright|cc0"
-#: A sentence ends at . : ; ! or ? before white space, at an empty line, or with its line if the next begins a new one.
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n|\n(?=\s*(?:[-*#/]|\(?\d+[.)]|\p{Lu}))"
-#: Laid out line by line, a notice is found even if its neighbours have no full stop.
-LINE_END = r"\n"
-
+#: Ends of pieces, from the coarsest cut to the finest: a piece is cut further only if it is no known sentence.
+#: First . : ; ! or ? before white space (not in "v. 2.0", "Foundation; either" or "Inc. nor") and empty lines, then
+#: lines before one that begins something new, then all lines, as titles and tags have no full stop.
+ENDS = (
+    r"(?<=[.:;!?])(?<!\bv\.|Foundation;)\s++(?!nor\b)|\n\s*\n",
+    r"\n(?=\s*(?:[-*#/]|\(?\d+[.)]|\p{Lu}))",
+    r"\n",
+)
+#: The colon of this tag ends no sentence.
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*"
 #: Marks of comments at the start of a line.
 COMMENT_MARKS = r"(?m)^[ \t]*(?:<!--|/\*+|\*+/|\*+|#+|//+!?|--+|;+|%+)(?=\s|$)[ \t]*"
 
@@ -119,11 +124,21 @@ def normal_sentence(sentence: Column) -> Column:
     return F.regexp_replace(plain, r"^(?:\d+|[a-z]) (?=redistribution|neither)", "")
 
 
-def licence_sentences(text: Column, end: str) -> Column:
+def licence_sentences(text: Column) -> Column:
     """Identifiers of the licence sentences of a text, in order."""
     known = F.create_map(*[F.lit(x) for name, variants in SENTENCES.items() for v in variants for x in (v, name)])
-    found = F.transform(F.split(text, end), lambda s: F.try_element_at(known, normal_sentence(s)))
-    return F.filter(found, lambda s: s.isNotNull())
+
+    def cut(piece: Column, ends: tuple[str, ...]) -> Column:
+        if not ends:
+            return F.array().cast("array<string>")
+
+        def look(part: Column) -> Column:
+            name = F.try_element_at(known, normal_sentence(part))
+            return F.when(name.isNotNull(), F.array(name)).otherwise(cut(part, ends[1:]))
+
+        return F.flatten(F.transform(F.split(piece, ends[0]), look))
+
+    return cut(text, ENDS)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -134,10 +149,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     Repeated rows are scanned like any other.
     """
     text = F.col("text")
-    hinted = F.when(text.rlike(HINT), F.regexp_replace(text, COMMENT_MARKS, ""))
-    cut = docs.select("doc_id", licence_sentences(hinted, SENTENCE_END).alias("wrapped"), licence_sentences(hinted, LINE_END).alias("lines"))
-    longer = F.when(F.size("wrapped") >= F.size("lines"), F.col("wrapped")).otherwise(F.col("lines"))
-    found = cut.select("doc_id", F.coalesce(longer, F.array().cast("array<string>")).alias("sentences"))
+    plain = F.regexp_replace(F.regexp_replace(text, COMMENT_MARKS, ""), SPDX_TAG, "spdx license identifier ")
+    found = F.when(text.rlike(HINT), licence_sentences(plain))
+    found = docs.select("doc_id", F.coalesce(found, F.array().cast("array<string>")).alias("sentences"))
     rest = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     state = F.struct(rest.alias("rest"), F.array().cast("array<string>").alias("licences"))
     rules = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(" " + "  ".join(ids) + " ").alias("ids")) for n, ids in RULES])

@@ -30,3 +30,9 @@ def licences(spark, *texts: str) -> list[list[str]]:
 def test_wrapped_notices_in_comments(spark, mark):
     texts = ["\n".join((mark + line).rstrip() for line in notice.split("\n")) for notice in (MIT, GPL)]
     assert licences(spark, *texts) == [["MIT"], ["GPL-3.0"]]
+
+
+def test_every_notice_of_a_text_counts(spark):
+    tags = "".join(f"SPDX-License-Identifier: {name}\n" for name in ("Apache-2.0", "ISC", "MPL-2.0"))
+    one_line = "SPDX-License-Identifier: ISC\n" + GPL.replace("\n", " ")
+    assert licences(spark, tags + MIT, one_line) == [["Apache-2.0", "ISC", "MIT", "MPL-2.0"], ["GPL-3.0", "ISC"]]
