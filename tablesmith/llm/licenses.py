@@ -13,6 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: (licence, its name in notices, version) of the GNU licences.
+GNU = (
+    ("GPL-2.0", "general", "2"),
+    ("GPL-3.0", "general", "3"),
+    ("LGPL-2.0", "library general", "2"),
+    ("LGPL-2.1", "lesser general", "2 1"),
+    ("LGPL-3.0", "lesser general", "3"),
+    ("AGPL-3.0", "affero general", "3"),
+)
+
+
+def gnu_sentences(licence: str, kind: str, version: str) -> tuple[str, ...]:
+    """Notices and tags of a GNU licence, for this version only or later ones too."""
+    terms = f"redistribute it and or modify it under the terms of the gnu {kind} public license"
+    published = "as published by the free software foundation"
+    tag = "spdx license identifier " + licence.lower().replace("-", " ").replace(".", " ")
+    versions = [f"{published} {v}" for v in (
+        f"either version {version} of the license or at your option any later version",
+        f"version {version} of the license",
+        f"version {version}",
+    )] + [f"version {version} {published}"]
+    starts = ["you can", *[f"this {what} is free software you can" for what in ("program", "library", "file")]]
+    named = [f"{start}licensed under the gnu {kind} public license version {version}" for start in ("", "this work is ")]
+    return (*[f"{start} {terms} {v}" for start in starts for v in versions], *named, tag, f"{tag} only", f"{tag} or later")
+
+
 #: Licence sentences in normal form. The same identifier stands for variants of one sentence.
 SENTENCES = {
     "apache-grant": (
@@ -54,18 +80,35 @@ SENTENCES = {
     "bsd-names": (
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission",
+        "the name of the author may not be used to endorse or promote products derived from this software without specific "
+        "prior written permission",
+        "spdx license identifier bsd 3 clause",
+    ),
+    "bsd2-name": ("spdx license identifier bsd 2 clause",),
+    **{licence.lower(): gnu_sentences(licence, kind, version) for licence, kind, version in GNU},
+    "epl2-grant": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 "
+        "which is available at https www eclipse org legal epl 2 0",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license v 2 0 "
+        "which is available at https www eclipse org legal epl 2 0",
+        "spdx license identifier epl 2 0",
+    ),
+    "epl1-grant": (
+        "all rights reserved this program and the accompanying materials are made available under the terms of the eclipse "
+        "public license v1 0 which accompanies this distribution and is available at http www eclipse org legal epl v10 html",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license v1 0 "
+        "which accompanies this distribution and is available at http www eclipse org legal epl v10 html",
+        "spdx license identifier epl 1 0",
     ),
-    "gpl3-name": (
-        "this work is licensed under the gnu general public license version 3",
-        "licensed under the gnu general public license version 3",
-        "spdx license identifier gpl 3 0 only",
-        "spdx license identifier gpl 3 0 or later",
+    "unlicense": ("this is free and unencumbered software released into the public domain", "spdx license identifier unlicense"),
+    "zlib-grant": (
+        "permission is granted to anyone to use this software for any purpose including commercial applications and to alter "
+        "it and redistribute it freely subject to the following restrictions",
+        "spdx license identifier zlib",
     ),
-    "gpl-grant": (
-        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
-        "free software foundation either version 3 of the license or at your option any later version",
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-        "license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "boost-grant": (
+        "distributed under the boost software license version 1 0",
+        "spdx license identifier bsl 1 0",
     ),
     "mpl-grant": (
         "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -93,8 +136,14 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0", ("gpl-grant",)),
-    ("GPL-3.0", ("gpl3-name",)),
+    ("BSD-3-Clause", ("bsd-names",)),
+    ("BSD-2-Clause", ("bsd2-name",)),
+    *[(licence, (licence.lower(),)) for licence, _, _ in GNU],
+    ("EPL-2.0", ("epl2-grant",)),
+    ("EPL-1.0", ("epl1-grant",)),
+    ("Unlicense", ("unlicense",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
     ("MPL-2.0", ("mpl-grant",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
@@ -103,7 +152,7 @@ RULES = (
 )
 
 #: Every known sentence has one of these; other texts needn't be cut up.
-HINT = "(?i)licen[sc]e|permission|redistribut|copyright|cc0"
+HINT = "(?i)licen[sc]e|permission|redistribut|copyright|cc0|unencumbered"
 #: Ends of pieces, from the coarsest cut to the finest: a piece is cut further only if it is no known sentence.
 #: First . : ; ! or ? before white space (not in "v. 2.0", "Foundation; either" or "Inc. nor") and empty lines, then
 #: lines before one that begins something new, then all lines, as titles and tags have no full stop.
@@ -114,14 +163,17 @@ ENDS = (
 )
 #: The colon of this tag ends no sentence.
 SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*"
+#: Who is named in the third clause of the BSD licence, in normal form.
+HOLDER = r"^neither the names? of .{1,200}? nor the names of (?:its|their|the|any) contributors "
 #: Marks of comments at the start of a line.
 COMMENT_MARKS = r"(?m)^[ \t]*(?:<!--|/\*+|\*+/|\*+|#+|//+!?|--+|;+|%+)(?=\s|$)[ \t]*"
 
 
 def normal_sentence(sentence: Column) -> Column:
-    """Lower case, with one space for everything that is no letter or digit; list numbers are dropped."""
+    """Lower case, with one space for everything that is no letter or digit; list numbers and the names of holders are dropped."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(plain, r"^(?:\d+|[a-z]) (?=redistribution|neither)", "")
+    plain = F.regexp_replace(plain, r"^(?:\d+|[a-z]) (?=redistribution|neither)", "")
+    return F.regexp_replace(plain, HOLDER, "neither the name of the copyright holder nor the names of its contributors ")
 
 
 def licence_sentences(text: Column) -> Column:
