@@ -18,8 +18,28 @@ from pyspark.sql import DataFrame
 
 from tablesmith.llm.texts import with_text_columns
 
-#: (bytes from which the band holds, smallest ratio, largest ratio) of compressed to plain size.
-BANDS = ((0, 0.0, inf), (128, 0.35, 1.1), (256, 0.32, 0.95), (1024, 0.25, 0.75), (4096, 0.20, 0.72), (32768, 0.15, 0.72))
+#: (bytes from which the band holds, smallest ratio, largest ratio) of compressed to plain size. From 256 bytes on,
+#: the limits lie just outside the ratios of clean prose in four languages, in steps of half an octave.
+BANDS = (
+    (0, 0.0, inf),
+    (128, 0.55, 1.1),
+    (256, 0.55, 0.76),
+    (362, 0.54, 0.74),
+    (512, 0.53, 0.71),
+    (724, 0.51, 0.66),
+    (1024, 0.49, 0.61),
+    (1448, 0.475, 0.57),
+    (2048, 0.463, 0.55),
+    (2896, 0.45, 0.525),
+    (4096, 0.438, 0.50),
+    (5792, 0.427, 0.49),
+    (8192, 0.42, 0.475),
+    (11585, 0.413, 0.465),
+    (16384, 0.406, 0.455),
+    (23170, 0.40, 0.45),
+    (32768, 0.39, 0.445),
+    (65536, 0.37, 0.44),
+)
 CHUNK = 4096
 BAD_CHUNKS = 0.4
 LEVEL = 3

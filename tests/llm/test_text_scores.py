@@ -139,3 +139,14 @@ def test_language_model_uses_every_context(spark):
     for doc, text in [*enumerate(texts[:3]), (200, "unseen wordsandmore")]:
         whole = trie.log_chances(*language_model.byte_contexts(text.encode().split())).sum() / math.log(10) + trie.end_score()
         assert math.isclose(found[doc], whole, rel_tol=1e-9)
+
+
+def test_compression_rejects_encoded_and_junk_texts(spark, data_root):
+    # Random bytes as lines of hex, made up for the test.
+    noise = random.Random(7)
+    encoded = spark.createDataFrame([(1, "\n".join(noise.randbytes(32).hex() for _ in range(100)))], "doc_id long, text string")
+    assert [r["kept"] for r in compression_rules.compression_verdicts(encoded).collect()] == [False]
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    rows = compression_rules.compression_verdicts(docs).where("NOT base_failed").join(labels, "doc_id").select("quality", "kept").collect()
+    kept = {quality: np.mean([r["kept"] for r in rows if r["quality"] == quality]) for quality in (0, 1)}
+    assert kept[0] < 0.4 and kept[1] > 0.98
