@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.llm import (
+    collocations,
     compression_rules,
     language_id,
     language_model,
@@ -111,3 +112,8 @@ def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document's sentences declare."""
     return licenses.find_licences(_table(spark, folder, "documents"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))

@@ -18,6 +18,10 @@ KINDS = {
     "string": (pa.string(), T.StringType()),
     "floats": (pa.list_(pa.float32()), T.ArrayType(T.FloatType())),
     "words": (pa.list_(pa.binary()), T.ArrayType(T.BinaryType())),
+    "runs": (
+        pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])),
+        T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("start", "length", "period")])),
+    ),
 }
 
 
