@@ -14,6 +14,7 @@ from tablesmith.llm import (
     mixing,
     packing,
     quality_ranking,
+    repeated_text,
     simhash,
     toxicity,
     vector_groups,
@@ -117,3 +118,9 @@ def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
 def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of each language."""
     return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without stretches of 400 bytes that also stand elsewhere."""
+    found = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
