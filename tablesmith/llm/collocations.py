@@ -12,7 +12,7 @@ before anything is sent, so they weigh no more than others.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +29,14 @@ COVERED = 50
 TOP = 2000
 #: Frequent words up to which every task gets all their numbers (some 30 MB); beyond that, texts are joined with them.
 BROADCAST_WORDS = 1 << 20
+#: Words whose phrases are counted together.
+CHUNK = 1 << 18
 #: Phrases that a task holds before it builds a filter of them.
-HELD = 1 << 22
+HELD = 1 << 21
 #: Different words that a task holds before it hands on their counts.
 HELD_WORDS = 1 << 20
 #: Phrases that one shelf of all filters holds, about.
-SHELF = 1 << 22
+SHELF = 1 << 21
 
 #: Marks the end of a piece; no word holds it.
 GAP = b"."
@@ -59,7 +61,7 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, to
     frequent = words.where(F.col("n") >= least)
     vocabulary = sorted_index(frequent, [F.desc("n"), F.col("lang"), F.col("word")], out="id")
     size, tokens = vocabulary.count(), words.agg(F.sum("n")).first()[0] or 0
-    phrases = pin(count_phrases(numbered_words(texts, vocabulary, size, broadcast_words), size, tokens, least))
+    phrases = pin(count_phrases(*numbered_words(texts, vocabulary, size, broadcast_words), size, tokens, least))
     return _ranked(phrases, vocabulary, totals, covered, top)
 
 
@@ -86,23 +88,24 @@ def read_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_READ).replace(GAP, b" . ").split()
 
 
-def numbered_words(texts: DataFrame, vocabulary: DataFrame, size: int, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
-    """``ids`` of every text: 1 more than the number of each word in ``vocabulary``; 0 for other words and gaps."""
+def numbered_words(texts: DataFrame, vocabulary: DataFrame, size: int, broadcast_words: int = BROADCAST_WORDS) -> tuple[DataFrame, Callable]:
+    """Rows, and a function from batches of them to arrays of the word numbers of whole texts.
+
+    A word has 1 more than its number in ``vocabulary``; other words, gaps and the start of each text have 0.
+    """
     if size <= broadcast_words:
         known: dict[str, dict[bytes, int]] = {}
         for lang, word, place in vocabulary.select("lang", "word", "id").collect():
             known.setdefault(lang, {})[bytes(word)] = place + 1
         shared = texts.sparkSession.sparkContext.broadcast(known)
 
-        def number(batches):
+        def look_up(batches):
             for batch in batches:
-                ids = []
-                for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    own = shared.value.get(lang, {})
-                    ids.append(np.array([own.get(w, 0) for w in read_words(text)], dtype=np.int64))
-                yield _lists(ids)
+                for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+                    own = shared.value.get(lang.as_py(), {})
+                    yield np.array([0, *[own.get(w, 0) for w in read_words(text.as_py())]], dtype=np.int64)
 
-        return texts.mapInArrow(number, "ids array<long>")
+        return texts, lambda batches: _joined(look_up(batches))
 
     def places(batches):
         for batch in batches:
@@ -116,20 +119,25 @@ def numbered_words(texts: DataFrame, vocabulary: DataFrame, size: int, broadcast
 
     def fill(batches):
         for batch in batches:
-            ids = []
-            for n, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = np.zeros(n, dtype=np.int64)
-                own[[f["place"] for f in found]] = [f["id"] + 1 for f in found]
-                ids.append(own)
-            yield _lists(ids)
+            for n, found in zip(batch.column(0), batch.column(1), strict=True):
+                own, found = np.zeros(n.as_py() + 1, dtype=np.int64), found.as_py()
+                own[[f["place"] + 1 for f in found]] = [f["id"] + 1 for f in found]
+                yield own
 
-    return found.select("size", "found").mapInArrow(fill, "ids array<long>")
+    return found.select("size", "found"), lambda batches: _joined(fill(batches))
 
 
-def _lists(ids: list[np.ndarray]) -> pa.RecordBatch:
-    ends = np.cumsum([0, *map(len, ids)])
-    values = np.concatenate(ids) if ids else np.zeros(0, dtype=np.int64)
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))], names=["ids"])
+def _joined(texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The texts one after another, in arrays of about CHUNK words."""
+    waiting, size = [], 0
+    for ids in texts:
+        waiting.append(ids)
+        size += len(ids)
+        if size >= CHUNK:
+            yield np.concatenate(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
 
 
 class Packing:
@@ -219,10 +227,10 @@ def _wide(data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=f"<u{data[0]}", offset=1).astype(np.int64)
 
 
-def count_phrases(texts: DataFrame, words: int, tokens: int, least: int = LEAST) -> DataFrame:
+def count_phrases(texts: DataFrame, read_ids: Callable, words: int, tokens: int, least: int = LEAST) -> DataFrame:
     """(size, w0, w1, w2, a): phrases of two and three words with at least ``least`` occurrences; w2 is null in pairs.
 
-    ``texts`` holds the ``ids`` of numbered_words, ``words`` the number of different ones, and ``tokens`` that of all words.
+    ``texts`` and ``read_ids`` come from numbered_words; ``words`` is the number of different ones, and ``tokens`` that of all words.
     """
     packings = {size: Packing(words, size) for size in (2, 3)}
     shelf_bits = min(30, max(2, (tokens // SHELF).bit_length()), *(p.bits for p in packings.values()))
@@ -241,10 +249,7 @@ def count_phrases(texts: DataFrame, words: int, tokens: int, least: int = LEAST)
             names = [part.split()[0] for part in FILTER.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
-        for batch in batches:
-            lists = batch.column(0)
-            # A gap before each text, so that no phrase reaches into the next one.
-            ids = np.insert(lists.flatten().to_numpy(zero_copy_only=False), np.asarray(lists.offsets)[:-1] - lists.offsets[0].as_py(), 0)
+        for ids in read_ids(batches):
             for size, packing in packings.items():
                 parts = [ids[i : len(ids) - size + 1 + i] for i in range(size)]
                 whole = np.logical_and.reduce([part > 0 for part in parts])
