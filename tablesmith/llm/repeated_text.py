@@ -24,6 +24,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,7 +87,7 @@ def remove_repeats(
     )
     spans = repeated.join(twice, ["anchor", "digest"]).select("a", "b", F.explode(spans).alias("span"))
     spans = spans.groupBy("a", "b").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    joined = rows.join(spans, ["a", "b"], "left").select(*own, "text", "spans")
+    joined = _zipped(rows.select(*own, "a", "b", "text")).join(spans, ["a", "b"], "left").select(*own, "text", "spans")
 
     schema = T.StructType(joined.schema.fields[: len(own)])
     for name in ("n_bytes", "n_removed", "n_spans"):
@@ -94,14 +95,27 @@ def remove_repeats(
     schema.add("r_kept", T.BinaryType())
 
     def remove(batches):
+        unzip = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            results = [without(t, found or []) for t, found in zip(*[batch.column(c).to_pylist() for c in ("text", "spans")], strict=True)]
+            results = [without(unzip(t), found or []) for t, found in zip(*[batch.column(c).to_pylist() for c in ("text", "spans")], strict=True)]
             made = [pa.array([r[i] for r in results], pa.int64() if i < 3 else pa.binary()) for i in range(4)]
             yield pa.RecordBatch.from_arrays(batch.columns[: len(own)] + made, names=schema.names)
 
     return joined.mapInArrow(remove, schema).toDF(*keep, "n_bytes", "n_removed", "n_spans", "kept")
 
 
+def _zipped(rows: DataFrame) -> DataFrame:
+    """The rows with the last column, a text, compressed, as whole texts are shuffled twice."""
+
+    def run(batches):
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = pa.array([pack(t) for t in batch.columns[-1].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=batch.schema.names)
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def without(text: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:
     """Length of the text, bytes removed, runs removed, and the rest; spans are sorted and may overlap."""
     kept, end, runs = [], 0, 0
@@ -173,16 +187,18 @@ def _shared_windows(rows: DataFrame, contents: DataFrame, width: int, crowded: i
     wanted = contents.select("place.*", "anchor", "digest")
     wanted = wanted.join(crowds, "anchor", "left") if any_crowd else wanted.withColumn("crowd", F.lit(False))
     wanted = wanted.groupBy("a", "b").agg(F.collect_list(F.struct("anchor", "digest", "first", "last", "at", "crowd")).alias("parts"))
-    placed = rows.select("a", "b", "text").join(wanted, ["a", "b"])
+    placed = _zipped(rows.select("a", "b", "text")).join(wanted, ["a", "b"])
 
     def pieces(batches):
         seen = set()  # copies of a text give the same pieces
+        unzip = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             found = []
             for a, b, text, parts in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if (a, b) in seen:
                     continue
                 seen.add((a, b))
+                text = unzip(text)
                 for p in parts:
                     own, at = (p["anchor"], p["digest"]), p["at"]
                     if p["crowd"]:
