@@ -150,3 +150,13 @@ def test_compression_rejects_encoded_and_junk_texts(spark, data_root):
     rows = compression_rules.compression_verdicts(docs).where("NOT base_failed").join(labels, "doc_id").select("quality", "kept").collect()
     kept = {quality: np.mean([r["kept"] for r in rows if r["quality"] == quality]) for quality in (0, 1)}
     assert kept[0] < 0.4 and kept[1] > 0.98
+
+
+def test_compression_bands_follow_the_corpus(spark):
+    # Made-up prose from a few words, and the same texts copied many times, which must not narrow the bands.
+    docs = spark.createDataFrame([(i, prose(i, 300 + i)) for i in range(120)], "doc_id long, text string")
+    copies = docs.where("doc_id = 5").crossJoin(spark.range(400)).select("doc_id", "text")
+    once, often = compression_rules.learn_bands(docs), compression_rules.learn_bands(docs.unionAll(copies))
+    assert once == often and all(low < high for low, high in once.values())
+    verdicts = compression_rules.compression_verdicts(docs).where("NOT base_failed").collect()
+    assert verdicts and np.mean([r["kept"] for r in verdicts]) > 0.95
