@@ -1,7 +1,10 @@
-"""Column expressions for text cells. All of them are built-in Spark SQL, evaluated in the JVM."""
+"""Column expressions for text cells: built-in Spark SQL, evaluated in the JVM, but for ``without_marks``."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,6 +81,23 @@ def unescape_html_repeat(c: Column, extra_passes: int = 10) -> tuple[Column, Col
     return res["v"], res["n"].cast("int")
 
 
+def _strip_marks(texts: pd.Series) -> pd.Series:
+    def strip(text: str | None) -> str | None:
+        if text is None or text.isascii():
+            return text
+        return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M")
+
+    return texts.map(strip, na_action="ignore")
+
+
+def without_marks(c: Column) -> Column:
+    """Letters without their accents: canonical decomposition (NFD) without its combining marks.
+
+    Spark has no function for it, so this one runs in Python, in batches; use it on distinct values.
+    """
+    return F.pandas_udf(_strip_marks, "string")(c)
+
+
 # Java's '$' also matches before a final line break, so the patterns end with '\z'.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"

@@ -1,4 +1,4 @@
-"""Jobs that check the register before it is published: fills, links, review order and sort proofs."""
+"""Jobs that check the register before it is published: fills, changes, spellings, links, review order and sort proofs."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tablesmith import REGISTER_COLUMNS as COLS
 from tablesmith.functions import text as T
 from tablesmith.jobs.common import indexed_rows, job_output, register_rows, table
-from tablesmith.jobs.table_jobs import sort_records_by_comune
-from tablesmith.operators import rows
+from tablesmith.jobs.table_jobs import cleaned_cells, sort_records_by_comune
+from tablesmith.operators import compare, rows, spelling
 from tablesmith.plans.components import connected_components
 from tablesmith.plans.order import sorted_index
 from tablesmith.session import pin
@@ -116,3 +116,13 @@ def link_duplicate_businesses(spark: SparkSession, folder: str) -> DataFrame:
     named = pin(named.select("line_id", F.coalesce("component", "line_id").alias("business_id")))
     sizes = named.groupBy("business_id").agg(F.count("*").alias("business_rows"))
     return named.join(sizes, "business_id").select("line_id", "business_id", "business_rows")
+
+
+def propose_spelling_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """An edit list that gives every town and every shop sign one spelling."""
+    return spelling.propose_spelling_edits(register_rows(spark, folder), ["Comune", "Insegna"])
+
+
+def cleaning_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell that the full cleaning pass changes, before and after; sorting changes no cell."""
+    return compare.changed_cells(register_rows(spark, folder), cleaned_cells(spark, folder), "line_id", COLS)

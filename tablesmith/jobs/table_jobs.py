@@ -369,18 +369,25 @@ def unescape_html_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("line_id", comune.alias("Comune"), insegna.alias("Insegna"), passes.alias("comune_passes"))
 
 
-def clean_register_standard(spark: SparkSession, folder: str) -> DataFrame:
-    """Tidy whitespace, decode and upper-case towns, apply the edit list, sort records by town.
+def cleaned_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The register with tidy whitespace, decoded upper-case towns and the edit list applied, in no order.
 
-    The cleaned register is also written as a parquet table in row order.
+    ``__nr`` holds each Nr as it stands after tidying, before any edit: records start where it is not null.
     """
     d = register_rows(spark, folder)
     d = d.select("line_id", *[T.tidy_whitespace(F.col(c)).alias(c) for c in COLS])
-    # records start at a non-null Nr as it stands after tidying, before any edit
     d = d.withColumn("__nr", F.col("Nr"))
     d = d.withColumn("Comune", T.upper(T.unescape_html_repeat(F.col("Comune"), 10)[0]))
+    return cells.edit_with_rules(d, table(spark, folder, "edit_rules"), COLS)
+
+
+def clean_register_standard(spark: SparkSession, folder: str) -> DataFrame:
+    """Tidy whitespace, decode and upper-case towns, apply the edit list, sort records by town.
+
+    The cleaned register is also written as a parquet table in row order.
+    """
     # numbering, records and the sort each read the edited register several times
-    d = pin(cells.edit_with_rules(d, table(spark, folder, "edit_rules"), COLS))
+    d = pin(cleaned_cells(spark, folder))
     d = number_rows(d, "line_id", out="row_index")
     d = rows.with_record_id(d, "__nr", "row_index", blank_is="null")
     crit = [rows.Criterion("Comune", case_sensitive=True, blank_position=2)]

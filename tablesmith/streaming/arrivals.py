@@ -8,6 +8,9 @@ restarted query neither skips nor repeats a file. Each micro-batch holds whole f
 and is written under ``<output>/batch=<id>``. A micro-batch replayed after a stop
 rewrites the same folder, so every accepted record lands in the output exactly once.
 
+``ingest_new_content`` also remembers what every file held, so a file that lands again under
+another name is listed as a copy instead of being appended, even after a restart.
+
 There is no lateness cutoff: a file for an old reporting month is processed like any
 other whenever it lands, and its month's counts are updated.
 """
@@ -16,12 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith import REGISTER_COLUMNS as COLS
 from tablesmith.functions import text as T
 from tablesmith.operators import cells
+from tablesmith.session import pin
 from tablesmith.sources import csv_lines
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
@@ -29,15 +33,19 @@ LINE_SCHEMA = "file_name string, line_no long, line string"
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream of lines, a bounded number of files per batch."""
-    return (
+def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = 1, with_time: bool = False) -> DataFrame:
+    """The landing folder as a stream of lines, a bounded number of files per batch.
+
+    ``with_time`` adds ``landed``, the time at which the line's file landed.
+    """
+    lines = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")  # files count by when they land, however old they are
         .parquet(landing)
     )
+    return lines.select("*", F.col("_metadata.file_modification_time").alias("landed")) if with_time else lines
 
 
 def run_until_drained(stream: DataFrame, handle: BatchFn, checkpoint: str) -> None:
@@ -108,6 +116,55 @@ def ingest(
     return read_output(spark, output)
 
 
+def content_prints(lines: DataFrame) -> DataFrame:
+    """One row per file: file_name, landed and ``content``, which is equal only for files with exactly the same lines.
+
+    Two 64-bit hashes of every line and its number are combined whatever the order of the lines, so a
+    file of any size is summed up where its lines are and never gathered.
+    """
+    hashes = [F.hex(F.bit_xor(F.xxhash64(F.lit(salt), "line_no", "line"))) for salt in ("first", "second")]
+    return lines.groupBy("file_name").agg(
+        F.max("landed").alias("landed"), F.concat_ws("-", F.count("*").cast("string"), *hashes).alias("content")
+    )
+
+
+def new_content_handler(handle: BatchFn, seen: str, copies: str) -> BatchFn:
+    """Batch handler: pass on to ``handle`` only files whose content has not landed before.
+
+    The content and name of each such file is kept in ``seen``, and every skipped file in ``copies`` with
+    the file that it repeats. A batch that is run again after a stop looks only at what earlier batches
+    saw, so it decides as it did before.
+    """
+    schema = "file_name string, landed timestamp, content string, batch int"
+
+    def skip(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.persist()
+        if batch_id == 0:  # so that the folder exists for the read below
+            _write_batch(spark.createDataFrame([], schema).drop("batch"), seen, -1)
+        earlier = spark.read.schema(schema).parquet(seen).where(F.col("batch") < batch_id)
+        earlier = earlier.select("content", F.col("file_name").alias("repeats"))
+        own_first = F.first("file_name").over(Window.partitionBy("content").orderBy("landed", "file_name"))
+        prints = content_prints(lines).withColumn("own_first", own_first)
+        prints = pin(prints.join(earlier, "content", "left").withColumn("repeats", F.coalesce("repeats", "own_first")))
+        new = prints.where("repeats = file_name")
+        _write_batch(new.select("file_name", "landed", "content"), seen, batch_id)
+        _write_batch(prints.where("repeats <> file_name").select("file_name", "landed", "repeats"), copies, batch_id)
+        handle(lines.join(new.select("file_name"), "file_name", "left_semi"), batch_id)
+        lines.unpersist()
+
+    return skip
+
+
+def ingest_new_content(
+    spark: SparkSession, landing: str, output: str, quarantine: str, seen: str, copies: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
+    """As ``ingest``, but a file that has landed before under another name adds nothing and is listed in ``copies``."""
+    handle = new_content_handler(parse_handler(output, quarantine), seen, copies)
+    run_until_drained(arriving_lines(spark, landing, files_per_batch, with_time=True), handle, checkpoint)
+    return read_output(spark, output)
+
+
 def period_handler(files: DataFrame, state: str) -> BatchFn:
     """Batch handler: per reporting month, accepted files and records of this batch."""
 
