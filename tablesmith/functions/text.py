@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def cell(name: str) -> Column:
+    """The column called exactly ``name``, which may hold dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def blank(c: Column) -> Column:
     """True when a cell is blank: null or the empty string (whitespace is a value)."""
     return c.isNull() | (c == F.lit(""))

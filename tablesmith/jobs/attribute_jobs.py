@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.jobs.common import table
@@ -39,3 +41,13 @@ def fill_entity_then_columnize(spark: SparkSession, folder: str) -> DataFrame:
     d = rows.fill_down(_sheet(spark, folder), "entity", "line_id")
     d = reshape.columnize_maps(d, "attr_key", "attr_value", "line_id", ["entity"])
     return d.select("row_index", "entity", "cells")
+
+
+def table_from_sheet(sheet: DataFrame, key: str, value: str, order: str, columns: Sequence[str]) -> DataFrame:
+    """A sheet that has only keys and values, in ``order``, as the table that it was made from.
+
+    A new row starts wherever the sheet's first key recurs. Returns row_index and ``columns``; a column
+    that no key names is null.
+    """
+    table_ = reshape.columnize(sheet.select(order, key, value), key, value, order, keys=columns)
+    return table_.select("row_index", *columns)

@@ -29,6 +29,7 @@ from tablesmith.jobs.common import (
 from tablesmith.operators import cells, columns, reshape, rows
 from tablesmith.plans import recipe
 from tablesmith.plans.scan import number_rows
+from tablesmith.session import pin
 from tablesmith.sources import csv_lines
 from tablesmith.sources.text_out import keyed_records, write_records
 
@@ -159,13 +160,37 @@ def job_composite_transform(spark: SparkSession, folder: str) -> DataFrame:
     return write_records_job(d, "job_composite_transform", columns.data_columns(d, ["row_index"]))
 
 
+#: The columns that describe a business, by which its types are pivoted.
+BUSINESS = ["Insegna", "Comune", "Frazione", "Indirizzo"]
+
+
+def columnize_tipo_nr_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Pivot Nr by Tipo inside each delivered file, and whether the pivot of all files together gives a group other cells.
+
+    Both pivots are made from one aggregate of the records, by file, group and key.
+    """
+    records = parsed_register(spark, folder)
+    parts = pin(reshape.key_cells(records, "Tipo", "Nr", "row_index", BUSINESS, note="Civico", by=["file_name"]))
+    whole = reshape.pivot_key_cells(reshape.merge_key_cells(parts))
+    whole = whole.select("group", F.col("cells").alias("all_cells"), F.col("notes").alias("all_notes"))
+    own = number_rows(reshape.pivot_key_cells(parts, by=1), "first", by=["by0"], out="group_index")
+    same = [F.array_sort(F.map_entries(a)) == F.array_sort(F.map_entries(b)) for a, b in (("cells", "all_cells"), ("notes", "all_notes"))]
+    return own.join(whole, "group").select(
+        F.col("by0").alias("file_name"),
+        "group_index",
+        *[F.col("group")[f"g{i}"].alias(c) for i, c in enumerate(BUSINESS)],
+        "cells",
+        "notes",
+        (~(same[0] & same[1])).alias("differs"),
+    )
+
+
 def job_columnize_tipo_nr(spark: SparkSession, folder: str) -> DataFrame:
     """Pivot Nr into one column per Tipo value, with Civico as notes."""
     d = job_table(spark, folder, "job_columnize_tipo_nr")
-    group = ["Insegna", "Comune", "Frazione", "Indirizzo"]
     keys = reshape.discover_keys(d, "Tipo", "row_index")
-    m = reshape.columnize_maps(d, "Tipo", "Nr", "row_index", group, note="Civico")
-    recs = keyed_records(m, "row_index", group, [("cells", keys, "{key}"), ("notes", keys, "Civico : {key}")])
+    m = reshape.columnize_maps(d, "Tipo", "Nr", "row_index", BUSINESS, note="Civico")
+    recs = keyed_records(m, "row_index", BUSINESS, [("cells", keys, "{key}"), ("notes", keys, "Civico : {key}")])
     recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     write_records(recs, job_output(spark, "job_columnize_tipo_nr"))
     return recs

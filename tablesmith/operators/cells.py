@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.functions.text import blank
-from tablesmith.operators.columns import Expr, _require, resolve
+from tablesmith.functions.text import blank, cell
+from tablesmith.operators.columns import Expr, require, resolve
 from tablesmith.session import pin
 
 
@@ -34,8 +34,8 @@ def transform_cells(
     changes; it runs as one SQL ``aggregate`` so the plan does not grow with it.
     Rows outside ``where`` keep their value.
     """
-    _require(df, [column], reserved)
-    old = F.col(column)
+    require(df, [column], reserved)
+    old = cell(column)
 
     def once(v: Column) -> Column:
         new = resolve(expr, v)
@@ -61,11 +61,11 @@ def transform_cells(
 
 def blank_out(df: DataFrame, column: str, where: Column | None = None, reserved: Sequence[str] = ()) -> DataFrame:
     """Set every cell of ``column`` (or of the rows in ``where``) to null."""
-    _require(df, [column], reserved)
+    require(df, [column], reserved)
     dtype = df.schema[column].dataType
     new = F.lit(None).cast(dtype)
     if where is not None:
-        new = F.when(F.coalesce(where, F.lit(False)), new).otherwise(F.col(column))
+        new = F.when(F.coalesce(where, F.lit(False)), new).otherwise(cell(column))
     return df.withColumn(column, new)
 
 
@@ -76,25 +76,29 @@ def mass_edit(
     where: Column | None = None,
     failed: Callable[[Column], Column] | None = None,
     reserved: Sequence[str] = (),
+    expr: Expr | None = None,
 ) -> DataFrame:
     """Replace listed values with targets, matching the value before the step exactly.
 
     Each edit is ``{"from": [values], "fromBlank": bool, "fromError": bool, "to": text or None}``.
     Edits do not chain; when two edits list the same value the later one wins. A blank edit
-    matches null and '', an error edit the cells that ``failed`` marks. For a long edit list held as a table, use ``edit_with_rules``.
+    matches null and '', an error edit the cells that ``failed`` marks. With ``expr``, a Column or a function
+    of the cell, its result is matched instead of the cell; cells that match nothing stay as they are.
+    For a long edit list held as a table, use ``edit_with_rules``.
     """
-    _require(df, [column], reserved)
-    c = F.col(column)
+    require(df, [column], reserved)
+    c = cell(column)
     result = c
+    read = c if expr is None else resolve(expr, c)
     # later edits win: build the CASE so that later edits are tested first
     for e in reversed(list(edits)):
         to = F.lit(e.get("to")).cast("string")
         hit = F.lit(False)
         values = [v for v in e.get("from", []) if v is not None]
         if values:
-            hit = hit | c.isin(values)
+            hit = hit | F.coalesce(read.isin(values), F.lit(False))
         if e.get("fromBlank"):
-            hit = hit | blank(c)
+            hit = hit | blank(read)
         if e.get("fromError") and failed is not None:
             hit = hit | failed(c)
         result = F.when(hit, to).otherwise(result)

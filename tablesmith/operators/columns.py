@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.functions.text import DECIMAL_TEXT, INTEGER_TEXT, blank
+from tablesmith.functions.text import DECIMAL_TEXT, INTEGER_TEXT, blank, cell
 
 Expr = Column | Callable[[Column], Column]
 
@@ -24,7 +24,8 @@ def data_columns(df: DataFrame, reserved: Sequence[str] = ()) -> list[str]:
     return [c for c in df.columns if c not in reserved]
 
 
-def _require(df: DataFrame, names: Sequence[str], reserved: Sequence[str]) -> None:
+def require(df: DataFrame, names: Sequence[str], reserved: Sequence[str] = ()) -> None:
+    """Raise ColumnError unless ``df`` has all of ``names`` as data columns."""
     cols = data_columns(df, reserved)
     missing = [n for n in names if n not in cols]
     if missing:
@@ -38,7 +39,7 @@ def _arrange(df: DataFrame, order: Sequence[str], reserved: Sequence[str], exprs
         # By place, as pivoted columns may hold dots or differ from others only in case.
         placed = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
         return placed.select(*[f"c{df.columns.index(c)}" for c in names]).toDF(*names)
-    return df.select(*[exprs.get(c, F.col(f"`{c}`")).alias(c) for c in names])
+    return df.select(*[exprs.get(c, cell(c)).alias(c) for c in names])
 
 
 def resolve(expr: Expr, base: Column) -> Column:
@@ -62,13 +63,13 @@ def add_column(
     A cell is in error only where ``failed(base)`` is true; then it becomes null
     (set-to-blank) or the base value (keep-original). Unselected rows (``where``) get null.
     """
-    _require(df, [base], reserved)
+    require(df, [base], reserved)
     cols = data_columns(df, reserved)
     if name in cols or name in reserved:
         raise ColumnError(f"column {name!r} already exists")
     if not 0 <= index <= len(cols):
         raise ColumnError(f"insert index {index} outside 0..{len(cols)}")
-    b = F.col(base)
+    b = cell(base)
     new = resolve(expr, b)
     if failed is not None:
         fallback = b if on_error == "keep-original" else F.lit(None)
@@ -81,13 +82,13 @@ def add_column(
 
 def remove_column(df: DataFrame, name: str, reserved: Sequence[str] = ()) -> DataFrame:
     """Drop ``name``; dropping a column the table lacks is an error."""
-    _require(df, [name], reserved)
+    require(df, [name], reserved)
     return _arrange(df, [c for c in data_columns(df, reserved) if c != name], reserved)
 
 
 def move_column(df: DataFrame, name: str, index: int, reserved: Sequence[str] = ()) -> DataFrame:
     """Move ``name`` so that its final position is ``index``."""
-    _require(df, [name], reserved)
+    require(df, [name], reserved)
     cols = data_columns(df, reserved)
     if not 0 <= index < len(cols):
         raise ColumnError(f"move index {index} outside 0..{len(cols) - 1}")
@@ -97,7 +98,7 @@ def move_column(df: DataFrame, name: str, index: int, reserved: Sequence[str] =
 
 def reorder_columns(df: DataFrame, names: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
     """Keep the listed columns in the listed order; the others are dropped."""
-    _require(df, names, reserved)
+    require(df, names, reserved)
     if len(set(names)) != len(names):
         raise ColumnError(f"column listed twice in {list(names)}")
     return _arrange(df, list(names), reserved)
@@ -105,7 +106,7 @@ def reorder_columns(df: DataFrame, names: Sequence[str], reserved: Sequence[str]
 
 def rename_column(df: DataFrame, old: str, new: str, reserved: Sequence[str] = ()) -> DataFrame:
     """Rename ``old`` to ``new`` in place."""
-    _require(df, [old], reserved)
+    require(df, [old], reserved)
     if new in df.columns:
         raise ColumnError(f"column {new!r} already exists")
     return df.withColumnRenamed(old, new)
@@ -137,10 +138,10 @@ def split_column(
     of the whole table (one aggregate); with a cap the last column keeps the remainder.
     Empty and missing pieces are null.
     """
-    _require(df, [column], reserved)
+    require(df, [column], reserved)
     pattern = separator if regex else literal_pattern(separator)
     limit = max_columns if max_columns > 0 else -1
-    pieces = F.split(F.col(column), pattern, limit)
+    pieces = F.split(cell(column), pattern, limit)
     if max_columns > 0:
         width = max_columns
     else:
@@ -173,12 +174,12 @@ def split_by_lengths(
     reserved: Sequence[str] = (),
 ) -> DataFrame:
     """Cut fixed-width fields (in characters); text past the last width is discarded."""
-    _require(df, [column], reserved)
+    require(df, [column], reserved)
     names = split_names(column, len(lengths), name_format)
     cols = data_columns(df, reserved)
     exprs, start = {}, 1
     for n, ln in zip(names, lengths):
-        p = F.substring(F.col(column), start, ln)
+        p = F.substring(cell(column), start, ln)
         exprs[n] = F.when(p != F.lit(""), p)
         start += ln
     at = cols.index(column) + 1
@@ -196,7 +197,7 @@ def type_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c)
+        v = cell(c)
         nb = ~blank(v)
         is_int = nb & v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull()
         is_dec = nb & (is_int | v.rlike(DECIMAL_TEXT))
@@ -230,9 +231,9 @@ def guess_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     kinds = {r["column_name"]: r["guessed"] for r in type_counts(df, columns).collect()}
     exprs = {}
     for c in columns:
-        v = F.col(c)
+        v = cell(c)
         if kinds[c] == "long":
             exprs[c] = F.when(~blank(v), v.try_cast("bigint"))
         elif kinds[c] == "double":
             exprs[c] = F.when(~blank(v), v.try_cast("double"))
-    return df.select(*[exprs.get(c, F.col(c)).alias(c) for c in df.columns])
+    return df.select(*[exprs.get(c, cell(c)).alias(c) for c in df.columns])

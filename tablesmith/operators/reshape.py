@@ -14,22 +14,63 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.functions.text import blank
-from tablesmith.operators.columns import ColumnError, data_columns, literal_pattern
-from tablesmith.plans.scan import number_rows, running_sum
+from tablesmith.functions.text import blank, cell
+from tablesmith.operators.columns import ColumnError, data_columns, literal_pattern, require
+from tablesmith.plans.scan import fill_down, number_rows, running_sum
 
-def discover_keys(df: DataFrame, key: str, order: str, limit: int | None = None) -> list[str]:
-    """Distinct non-blank keys in order of first appearance; raises above ``limit``, if given.
+def discover_keys(df: DataFrame, key: str, order: str, limit: int | None = None, by: Sequence[str] = ()) -> list[str]:
+    """Distinct non-blank keys in order of first appearance (by group of ``by``); raises above ``limit``, if given.
 
     A partial aggregate gives one row per key. Each key becomes a column, so the driver must
     know them all; with a limit, at most ``limit + 1`` reach it.
     """
-    firsts = df.filter(~blank(F.col(key))).groupBy(key).agg(F.min(order).alias("__first"))
+    place = F.struct(*[cell(b).alias(f"b{i}") for i, b in enumerate(by)], order)
+    firsts = df.filter(~blank(cell(key))).groupBy(cell(key).alias("__key")).agg(F.min(place).alias("__first"))
     firsts = firsts.orderBy("__first")
     rows = (firsts if limit is None else firsts.limit(limit + 1)).collect()
     if limit is not None and len(rows) > limit:
         raise ColumnError(f"more than {limit} distinct keys in {key!r}")
-    return [r[key] for r in rows]
+    return [r["__key"] for r in rows]
+
+
+def key_cells(df: DataFrame, key: str, value: str, order: str, group: Sequence[str], note: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """What each row group knows of each key, from which pivots are made: by0.., group, key, first, last and notes.
+
+    ``group`` is a struct of the group's columns, ``key`` null for blank keys, ``first`` the first position,
+    ``last`` the last position and its value, ``notes`` the positions and texts of non-null notes.
+    """
+    own = df.select(
+        *[cell(b).alias(f"by{i}") for i, b in enumerate(by)],
+        F.struct(F.lit(0).alias("any"), *[cell(g).alias(f"g{i}") for i, g in enumerate(group)]).alias("group"),
+        F.when(~blank(cell(key)), cell(key)).alias("key"),
+        cell(value).alias("value"),
+        cell(order).alias("at"),
+        (cell(note) if note else F.lit(None).cast("string")).alias("note"),
+    )
+    noted = F.when(F.col("key").isNotNull() & F.col("note").isNotNull(), F.struct("at", "note"))
+    return own.groupBy(*[f"by{i}" for i in range(len(by))], "group", "key").agg(
+        F.min("at").alias("first"),
+        F.max(F.when(F.col("key").isNotNull(), F.struct("at", "value"))).alias("last"),
+        F.collect_list(noted).alias("notes"),
+    )
+
+
+def merge_key_cells(parts: DataFrame, by: int = 0) -> DataFrame:
+    """Of ``key_cells`` made inside groups, those over larger groups: only the first ``by`` of the by columns remain."""
+    return parts.groupBy(*[f"by{i}" for i in range(by)], "group", "key").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.flatten(F.collect_list("notes")).alias("notes")
+    )
+
+
+def pivot_key_cells(parts: DataFrame, by: int = 0) -> DataFrame:
+    """One row per row group from its ``key_cells``: by0.., group, first, and the maps cells and notes."""
+    present = F.col("key").isNotNull() & F.col("last.value").isNotNull()
+    joined = F.array_join(F.transform(F.array_sort("notes"), lambda n: n["note"]), ";")
+    return parts.groupBy(*[f"by{i}" for i in range(by)], "group").agg(
+        F.min("first").alias("first"),
+        F.map_from_entries(F.collect_list(F.when(present, F.struct("key", "last.value")))).alias("cells"),
+        F.map_from_entries(F.collect_list(F.when(F.size("notes") > 0, F.struct(F.col("key"), joined.alias("note"))))).alias("notes"),
+    )
 
 
 def columnize_maps(
@@ -40,6 +81,7 @@ def columnize_maps(
     group: Sequence[str],
     note: str | None = None,
     out: str = "row_index",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Pivot key/value rows into one row per group, cells held as maps.
 
@@ -47,35 +89,28 @@ def columnize_maps(
     row's position; ``out`` numbers groups densely in that order. ``cells`` maps each
     non-blank key to the value of the group's last row with that key (null cells are
     left out); ``notes`` maps each key to the group's non-null notes for it, joined by
-    ';' in row order.
+    ';' in row order. With ``by``, each group of those columns is pivoted and numbered on its own.
     """
-    kv = df.filter(~blank(F.col(key)))
-    aggs = [F.max_by(F.col(value), F.col(order)).alias("__v"), F.min(order).alias("__kfirst")]
-    if note:
-        aggs.append(F.array_sort(F.collect_list(F.when(F.col(note).isNotNull(), F.struct(F.col(order), F.col(note))))).alias("__notes"))
-    per_key = kv.groupBy(*group, key).agg(*aggs)
-    ent = [F.struct(F.col(key).alias("k"), F.col("__v").alias("v"))]
-    aggs2 = [F.collect_list(F.when(F.col("__v").isNotNull(), ent[0])).alias("__cells")]
-    if note:
-        joined = F.array_join(F.transform("__notes", lambda s: s[note]), ";")
-        aggs2.append(F.collect_list(F.when(F.size("__notes") > 0, F.struct(F.col(key).alias("k"), joined.alias("v")))).alias("__nl"))
-    per_group = per_key.groupBy(*group).agg(*aggs2)
-    firsts = df.groupBy(*group).agg(F.min(order).alias("__first"))
-    res = _join_groups(firsts, per_group, group)
-    cells = F.coalesce(F.map_from_entries("__cells"), F.create_map().cast("map<string,string>"))
-    cols = [*[F.col(g) for g in group], cells.alias("cells")]
-    if note:
-        cols.append(F.coalesce(F.map_from_entries("__nl"), F.create_map().cast("map<string,string>")).alias("notes"))
-    res = res.select("__first", *cols)
-    res = number_rows(res, "__first", out=out)
-    return res.drop("__first")
-
-
-def _join_groups(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join on group columns where nulls match nulls, through a struct key."""
-    lk = left.withColumn("__gk", F.struct(*[F.col(g) for g in group]))
-    rk = right.withColumn("__gk", F.struct(*[F.col(g) for g in group])).drop(*group)
-    return lk.join(rk, "__gk", "left").drop("__gk")
+    parts = key_cells(df, key, value, order, group, note, by)
+    places = [f"by{i}" for i in range(len(by))]
+    res = number_rows(pivot_key_cells(parts, len(by)), "first", by=places, out="__place")
+    return res.select(
+        F.col("__place").alias(out),
+        *[F.col(p).alias(b) for p, b in zip(places, by, strict=True)],
+        *[F.col("group")[f"g{i}"].alias(g) for i, g in enumerate(group)],
+        "cells",
+        *(["notes"] if note else []),
+    )
+
+
+def _stretches(df: DataFrame, key: str, order: str, by: Sequence[str]) -> DataFrame:
+    """Rows with a key, and ``__stretch``: the last position at or above the row that has the first key of all."""
+    keyed = df.filter(~blank(cell(key)))
+    places = F.struct(F.lit(0).alias("any"), *[cell(b).alias(f"b{i}") for i, b in enumerate(by)])
+    heads = keyed.groupBy(places.alias("__by")).agg(F.min_by(cell(key), cell(order)).alias("__head"))
+    marked = keyed.withColumn("__by", places).join(heads, "__by").drop("__by")
+    marked = marked.withColumn("__stretch", F.when(cell(key) == F.col("__head"), cell(order))).drop("__head")
+    return fill_down(marked, "__stretch", order, by=by)
 
 
 def columnize(
@@ -88,26 +123,31 @@ def columnize(
     keys: Sequence[str] | None = None,
     out: str = "row_index",
     reserved: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Pivot with one real column per key (first appearance order), then note columns
     ``'<note> : <key>'``. ``group`` defaults to all other data columns. Keys are found
-    over the whole table unless given.
+    over the whole table unless given. With ``by``, each group of those columns is pivoted on its own.
+
+    A table without other columns starts a new row at each place where its first key recurs.
+    Key columns may differ only in case or hold dots: build further steps inside ``session.exact_names``.
     """
-    cols = data_columns(df, [*reserved, order])
-    for c in [key, value] + ([note] if note else []):
-        if c not in cols:
-            raise ColumnError(f"unknown column {c!r}")
+    cols = data_columns(df, [*reserved, *by, order])
+    require(df, [key, value] + ([note] if note else []), [*reserved, *by, order])
     if group is None:
         group = [c for c in cols if c not in (key, value, note)]
     if keys is None:
-        keys = discover_keys(df, key, order)
-    m = columnize_maps(df, key, value, order, group, note=note, out=out)
+        keys = discover_keys(df, key, order, by=by)
     clash = [k for k in keys if k in group]
     if clash:
         raise ColumnError(f"key columns clash with {clash}")
+    if group:
+        m = columnize_maps(df, key, value, order, group, note=note, out=out, by=by)
+    else:
+        m = columnize_maps(_stretches(df, key, order, by), key, value, order, ["__stretch"], note=note, out=out, by=by)
     key_cols = [F.col("cells")[k].alias(k) for k in keys]
     note_cols = [F.col("notes")[k].alias(f"{note} : {k}") for k in keys] if note else []
-    return m.select(out, *[F.col(g) for g in group], *key_cols, *note_cols)
+    return m.select(out, *[cell(b) for b in by], *[cell(g) for g in group], *key_cols, *note_cols)
 
 
 def columns_to_rows(
@@ -123,6 +163,7 @@ def columns_to_rows(
     out: str = "row_index",
     source: str | None = None,
     reserved: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Fold ``count`` adjacent columns from ``start`` into ``key``/``value`` rows.
 
@@ -130,8 +171,10 @@ def columns_to_rows(
     kept cell in column order (null cells are skipped with ``ignore_blanks``); a row
     with none kept gives one row with null key and value unless ``keep_empty_rows`` is
     false. Without ``fill_down`` only the first produced row keeps the other columns.
-    ``out`` is the new dense position; ``source`` optionally keeps the source ``order``.
+    ``out`` is the new dense position, restarting in each group of ``by``; ``source`` optionally keeps the
+    source ``order``.
     """
+    reserved = [*reserved, *[b for b in by if b not in reserved]]
     cols = data_columns(df, [*reserved, order])
     if start not in cols:
         raise ColumnError(f"unknown column {start!r}")
@@ -143,14 +186,14 @@ def columns_to_rows(
     for n in (key, value):
         if n in others:
             raise ColumnError(f"column {n!r} already exists")
-    cells = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in folded])
+    cells = F.array(*[F.struct(F.lit(c).alias("k"), cell(c).cast("string").alias("v")) for c in folded])
     if ignore_blanks:
         cells = F.filter(cells, lambda s: s["v"].isNotNull())
     empty = F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("string").alias("v")))
     if keep_empty_rows:
         cells = F.when(F.size(cells) > 0, cells).otherwise(empty)
     d = df.withColumn("__cells", cells).withColumn("__n", F.size("__cells").cast("long"))
-    d = running_sum(d, "__n", order, out="__before", inclusive=False)
+    d = running_sum(d, "__n", order, by=by, out="__before", inclusive=False)
     d = d.select("*", F.posexplode("__cells").alias("__i", "__c"))
     d = d.withColumn(out, (F.col("__before") + F.col("__i")).cast("long"))
     keep = F.lit(True) if fill_down else (F.col("__i") == 0)
@@ -161,9 +204,9 @@ def columns_to_rows(
         elif c == value:
             new_cols.append(F.col("__c.v").alias(value))
         else:
-            new_cols.append(F.when(keep, F.col(c)).alias(c))
+            new_cols.append(F.when(keep, cell(c)).alias(c))
     extra = [F.col(order).alias(source)] if source else []
-    return d.select(F.col(out), *extra, *[F.col(r) for r in reserved if r in df.columns and r != order], *new_cols)
+    return d.select(F.col(out), *extra, *[cell(r) for r in reserved if r in df.columns and r != order], *new_cols)
 
 
 def rows_to_columns(
@@ -173,30 +216,33 @@ def rows_to_columns(
     index: str,
     name_format: str = "{column} {i}",
     reserved: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Spread every ``n`` consecutive cells of ``column`` across ``n`` new columns.
 
     ``index`` is a dense position. Blocks are positions [k*n, k*n + n). The block's
     first row gets the block's cells (a short last block pads with null); its other
     rows get nulls and are dropped if their remaining cells are all null. A block is
-    gathered by a window partitioned on the block number, so it holds ``n`` rows.
+    gathered by a window partitioned on the block number, so it holds ``n`` rows. With ``by``,
+    positions and blocks are those inside each group of these columns.
     """
+    reserved = [*reserved, *[b for b in by if b not in reserved]]
     cols = data_columns(df, [*reserved, index])
     if column not in cols:
         raise ColumnError(f"unknown column {column!r}")
     names = [name_format.format(column=column, i=i) for i in range(1, n + 1)]
     block = F.floor(F.col(index) / F.lit(n))
-    w = Window.partitionBy(block)
-    d = df.withColumn("__cells", F.collect_list(F.struct((F.col(index) % n).alias("k"), F.col(column).alias("v"))).over(w))
+    w = Window.partitionBy(*[cell(b) for b in by], block)
+    d = df.withColumn("__cells", F.collect_list(F.struct((F.col(index) % n).alias("k"), cell(column).alias("v"))).over(w))
     first = (F.col(index) % n) == 0
     d = d.withColumn("__cells", F.array_sort("__cells"))
     new = {nm: F.when(first, F.get(F.col("__cells"), i)["v"]) for i, nm in enumerate(names)}
     rest = [c for c in cols if c != column]
-    keep = first | reduce(or_, [F.col(f"`{c}`").isNotNull() for c in rest]) if rest else first
+    keep = first | reduce(or_, [cell(c).isNotNull() for c in rest]) if rest else first
     at = cols.index(column)
     order = cols[:at] + names + cols[at + 1 :]
     d = d.filter(keep)
-    return d.select(*[F.col(r) for r in [*reserved, index] if r in df.columns], *[new.get(c, F.col(c)).alias(c) for c in order])
+    return d.select(*[cell(r) for r in [*reserved, index] if r in df.columns], *[new.get(c, cell(c)).alias(c) for c in order])
 
 
 def split_to_rows(

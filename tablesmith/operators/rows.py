@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.functions.text import NUMBER_TEXT, blank
+from tablesmith.functions.text import NUMBER_TEXT, blank, cell
+from tablesmith.operators.columns import require
 from tablesmith.plans.order import sorted_index
 from tablesmith.plans.scan import fill_down as scan_fill_down
-from tablesmith.plans.scan import number_rows, previous_value
+from tablesmith.plans.scan import number_rows
 
 
 def with_row_index(df: DataFrame, order: str, out: str = "row_index", by: Sequence[str] = ()) -> DataFrame:
@@ -29,26 +30,37 @@ def remove_rows(df: DataFrame, where: Column) -> DataFrame:
     return df.filter(~F.coalesce(where, F.lit(False)))
 
 
-def blank_down(df: DataFrame, column: str, order: str, by: Sequence[str] = ()) -> DataFrame:
+def _selected(where: Column | None) -> Column:
+    return F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+
+
+def blank_down(df: DataFrame, column: str, order: str, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
     """Null a cell equal to the original cell directly above it (within its group).
 
-    A null above never matches, so a null ends a run.
+    A null above never matches, so a null ends a run. With ``where``, only the rows for which it is
+    true are changed or compared: the cell above is that of the nearest such row.
     """
-    d = previous_value(df, column, order, by=by, out="__above")
-    same = F.coalesce(F.col(column) == F.col("__above"), F.lit(False))
-    return d.withColumn(column, F.when(same, F.lit(None).cast("string")).otherwise(F.col(column))).drop("__above")
+    require(df, [column])
+    # A struct is never null, so the scan stops at the nearest selected row even if its cell is null.
+    d = df.withColumn("__own", F.when(_selected(where), F.struct(cell(column).alias("v"))))
+    d = scan_fill_down(d, "__own", order, by=by, out="__above", inclusive=False)
+    same = F.coalesce(F.col("__own.v") == F.col("__above.v"), F.lit(False))
+    return d.withColumn(column, F.when(~same, cell(column))).drop("__own", "__above")
 
 
-def fill_down(df: DataFrame, column: str, order: str, by: Sequence[str] = ()) -> DataFrame:
+def fill_down(df: DataFrame, column: str, order: str, by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
     """Fill blank cells (null or '') with the nearest non-blank value above.
 
     Cells before the first value keep what they had; values carry across any number
-    of blank rows, buckets and partitions.
+    of blank rows, buckets and partitions. With ``where``, only the rows for which it is true are
+    filled or looked at.
     """
-    d = df.withColumn("__v", F.when(~blank(F.col(column)), F.col(column)))
+    require(df, [column])
+    d = df.withColumn("__open", _selected(where) & blank(cell(column)))
+    d = d.withColumn("__v", F.when(_selected(where) & ~F.col("__open"), cell(column)))
     d = scan_fill_down(d, "__v", order, by=by, out="__filled")
-    filled = F.when(blank(F.col(column)), F.coalesce(F.col("__filled"), F.col(column))).otherwise(F.col(column))
-    return d.withColumn(column, filled).drop("__v", "__filled")
+    filled = F.when(F.col("__open"), F.coalesce(F.col("__filled"), cell(column))).otherwise(cell(column))
+    return d.withColumn(column, filled).drop("__v", "__filled", "__open")
 
 
 def with_record_id(
@@ -61,7 +73,8 @@ def with_record_id(
     first start belong to record 0; with ``by`` they form the group's record -1, which
     sorts before the group's other records.
     """
-    k = F.col(key)
+    require(df, [key])
+    k = cell(key)
     starts = k.isNotNull() if blank_is == "null" else ~blank(k)
     d = df.withColumn("__start", F.when(starts, F.col(index)))
     d = scan_fill_down(d, "__start", index, by=by, out=out)
@@ -97,7 +110,7 @@ class Criterion:
         )
 
     def key_and_rank(self) -> tuple[Column, Column]:
-        v = F.col(self.column)
+        v = cell(self.column)
         if self.value_type == "number":
             t = F.trim(v)
             ok = t.rlike(NUMBER_TEXT)
@@ -124,7 +137,8 @@ def sort_rows(
 
     With ``by``, rows are sorted inside each group and groups keep their order.
     """
-    keys = [F.col(b).asc() for b in by]
+    require(df, [c.column for c in criteria])
+    keys = [cell(b).asc() for b in by]
     d = df
     for i, c in enumerate(criteria):
         key, rank = c.key_and_rank()
@@ -150,6 +164,7 @@ def sort_records(
     With ``by``, records are sorted inside each group and groups keep their order. The
     per-record keys are a partial aggregate on the record id, joined back on it.
     """
+    require(df, [c.column for c in criteria])
     aggs = []
     d = df
     for i, c in enumerate(criteria):
@@ -161,9 +176,9 @@ def sort_records(
             best.alias(f"__rk{i}"),
             F.when(has_value == 1, F.lit(0)).otherwise(F.min(F.when(F.col(f"__rank{i}") != 0, F.col(f"__rank{i}")))).alias(f"__rr{i}"),
         ]
-    per_record = d.groupBy(*by, record).agg(*aggs)
+    per_record = d.groupBy(*[cell(b) for b in by], record).agg(*aggs)
     d = df.join(per_record, [*by, record], "left")
-    keys = [F.col(b).asc() for b in by]
+    keys = [cell(b).asc() for b in by]
     for i, c in enumerate(criteria):
         keys += [F.col(f"__rr{i}").asc(), F.col(f"__rk{i}").desc() if c.reverse else F.col(f"__rk{i}").asc()]
     keys += [F.col(record).asc(), F.col(order).asc()]

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesmith.functions.text import cell
+
 BUCKET = 1 << 16
 MIN_BUCKET = 1 << 12
 DIRECT_SPAN = 1 << 16
@@ -38,7 +40,7 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     # A struct is never null and null fields compare equal, so rows with null group
     # values form one group and the join below needs no null-safe rewrite.
     if by:
-        return df.withColumn(_GROUP, F.struct(*[F.col(c) for c in by]))
+        return df.withColumn(_GROUP, F.struct(*[cell(c).alias(f"g{i}") for i, c in enumerate(by)]))
     return df.withColumn(_GROUP, F.lit(0))
 
 
@@ -54,7 +56,7 @@ def _choose_bucket(df: DataFrame, by: Sequence[str], span: int) -> int:
 def _group_window(by: Sequence[str], order: str, inclusive: bool):
     # Partitioned by the group columns themselves, so consecutive scans over the same
     # groups share one shuffle.
-    w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(order)
+    w = Window.partitionBy(*[cell(c) for c in by]).orderBy(order)
     return w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,21 @@ def output_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/tablesmith-output"
 
 
+@contextmanager
+def exact_names(spark: SparkSession) -> Iterator[None]:
+    """Tell columns apart by their exact names while a plan is built, so that ``Bar`` and ``BAR`` can stand side by side.
+
+    The setting holds for the whole session meanwhile, so other threads that build plans see it too.
+    """
+    setting = "spark.sql.caseSensitive"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back from there.
 
