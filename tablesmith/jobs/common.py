@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from uuid import uuid4
+from zlib import crc32
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith import REGISTER_COLUMNS
+from tablesmith.functions.text import cell
 from tablesmith.plans.scan import number_rows
-from tablesmith.session import output_dir
+from tablesmith.session import output_dir, pin, publish
 from tablesmith.sources.csv_lines import parse_records, parse_with_quarantine
 from tablesmith.sources.text_out import delimited_records, write_records
 
@@ -54,29 +55,34 @@ def job_output(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark)}/{name}/{uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """The folder that holds a job's result for the data in ``folder``, the same in every run."""
+    folder = folder.rstrip("/")
+    return f"{output_dir(spark)}/{name}/{folder.rsplit('/', 1)[-1]}-{crc32(folder.encode()):08x}"
+
+
 def job_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """As parsed_table; the malformed records are written as the job's quarantine."""
     records, malformed = parse_with_quarantine(register_lines(spark, folder))
-    malformed.write.parquet(job_output(spark, f"{name}_quarantine"))
+    publish(spark, result_folder(spark, folder, f"{name}_quarantine"), malformed.write.parquet)
     return records.select("row_index", *REGISTER_COLUMNS)
 
 
 def write_rows_job(
-    df: DataFrame, name: str, columns: Sequence[str], order: str = "row_index", keep: Sequence[str] = ()
+    df: DataFrame, folder: str, name: str, columns: Sequence[str], order: str = "row_index", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Write ``df`` as ordered CSV (header once) and return its rows.
+    """Write ``df`` as ordered CSV (header once), in place of the job's former result for ``folder``, and return its rows.
 
-    The rows are persisted first, so writing and returning them computes the plan once.
+    The rows are pinned first, so writing and returning them computes the plan once, and a later
+    run doesn't change them.
     """
-    spark = df.sparkSession
-    res = df.select(order, *keep, *[F.col(f"`{c}`") for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
-    write_records(delimited_records(res, order, columns), job_output(spark, name))
+    res = pin(df.select(order, *keep, *[cell(c) for c in columns]))
+    write_records(delimited_records(res, order, columns), result_folder(df.sparkSession, folder, name))
     return res
 
 
-def write_records_job(df: DataFrame, name: str, columns: Sequence[str], order: str = "row_index") -> DataFrame:
-    """Write ``df`` as ordered CSV (header once) and return its records (record_no, record)."""
-    spark = df.sparkSession
-    recs = delimited_records(df, order, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    write_records(recs, job_output(spark, name))
+def write_records_job(df: DataFrame, folder: str, name: str, columns: Sequence[str], order: str = "row_index", sep: str = ",") -> DataFrame:
+    """As write_rows_job, but return the written records (record_no, record)."""
+    recs = pin(delimited_records(df, order, columns, sep))
+    write_records(recs, result_folder(df.sparkSession, folder, name))
     return recs

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from tablesmith.jobs.common import (
     job_table,
     parsed_register,
     register_lines,
+    result_folder,
     table,
     write_records_job,
     write_rows_job,
@@ -29,6 +29,7 @@ from tablesmith.jobs.common import (
 from tablesmith.operators import cells, columns, reshape, rows
 from tablesmith.plans import recipe
 from tablesmith.plans.scan import number_rows
+from tablesmith.plans.timing import pin_with_times
 from tablesmith.session import pin
 from tablesmith.sources import csv_lines
 from tablesmith.sources.text_out import keyed_records, write_records
@@ -57,78 +58,75 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def job_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and records read, accepted and rejected per file.
 
-    The run's total seconds and the average for each part are logged and written beside the report.
+    The run's total seconds are logged, and the measured time of each split is written beside the report.
     """
-    report, timing = timed_run_report(spark, folder)
-    LOG.info("run report: %s", timing)
-    schema = "files long, seconds double, splits int, seconds_per_split double"
-    spark.createDataFrame([timing], schema).write.json(job_output(spark, "job_run_report_timing"))
+    report, times, seconds = timed_run_report(spark, folder)
+    LOG.info("run report: %.3f seconds in all", seconds)
+    times.withColumn("total_seconds", F.lit(seconds)).write.json(job_output(spark, "job_run_report_times"))
     return report
 
 
-def timed_run_report(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
-    """The run report, computed once and written, and its timing: seconds in total and on average for each part."""
+def timed_run_report(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, float]:
+    """The run report, computed once; the time of each split in which records were parsed; and the seconds in all."""
     t0 = time.time()
-    output = job_output(spark, "job_run_report")
-    csv_lines.run_counts(register_lines(spark, folder)).write.parquet(output)
-    seconds = time.time() - t0
-    report = spark.read.parquet(output)
-    splits = max(1, report.select(F.input_file_name().alias("part")).distinct().count())
-    return report, {"files": report.count(), "seconds": seconds, "splits": splits, "seconds_per_split": seconds / splits}
+    lines = register_lines(spark, folder)
+    fates, times = pin_with_times(csv_lines.record_fates(lines))
+    report = pin(csv_lines.run_counts(lines, fates))
+    return report, times, time.time() - t0
 
 
 def job_blank_down_comune(spark: SparkSession, folder: str) -> DataFrame:
     """Blank each Comune equal to the Comune directly above, across all files."""
     d = rows.blank_down(job_table(spark, folder, "job_blank_down_comune"), "Comune", "row_index")
-    return write_rows_job(d, "job_blank_down_comune", COLS)
+    return write_rows_job(d, folder, "job_blank_down_comune", COLS)
 
 
 def job_blank_out_insegna(spark: SparkSession, folder: str) -> DataFrame:
     """Set every Insegna cell to null."""
     d = cells.blank_out(job_table(spark, folder, "job_blank_out_insegna"), "Insegna", reserved=["row_index"])
-    return write_rows_job(d, "job_blank_out_insegna", COLS)
+    return write_rows_job(d, folder, "job_blank_out_insegna", COLS)
 
 
 def job_add_column_new(spark: SparkSession, folder: str) -> DataFrame:
     """Insert a copy of Tipo named new at index 4."""
     d = columns.add_column(job_table(spark, folder, "job_add_column_new"), "new", "Tipo", lambda v: v, 4, reserved=["row_index"])
-    return write_rows_job(d, "job_add_column_new", ["Nr", "Insegna", "Comune", "Tipo", "new", "Frazione", "Civico", "Indirizzo"])
+    return write_rows_job(d, folder, "job_add_column_new", ["Nr", "Insegna", "Comune", "Tipo", "new", "Frazione", "Civico", "Indirizzo"])
 
 
 def job_move_tipo_column(spark: SparkSession, folder: str) -> DataFrame:
     """Move Tipo to index 6."""
     d = columns.move_column(job_table(spark, folder, "job_move_tipo_column"), "Tipo", 6, reserved=["row_index"])
-    return write_rows_job(d, "job_move_tipo_column", columns.data_columns(d, ["row_index"]))
+    return write_rows_job(d, folder, "job_move_tipo_column", columns.data_columns(d, ["row_index"]))
 
 
 def job_remove_tipo_column(spark: SparkSession, folder: str) -> DataFrame:
     """Drop Tipo."""
     d = columns.remove_column(job_table(spark, folder, "job_remove_tipo_column"), "Tipo", reserved=["row_index"])
-    return write_rows_job(d, "job_remove_tipo_column", columns.data_columns(d, ["row_index"]))
+    return write_rows_job(d, folder, "job_remove_tipo_column", columns.data_columns(d, ["row_index"]))
 
 
 def job_remove_insegna_column(spark: SparkSession, folder: str) -> DataFrame:
     """Drop Insegna."""
     d = columns.remove_column(job_table(spark, folder, "job_remove_insegna_column"), "Insegna", reserved=["row_index"])
-    return write_rows_job(d, "job_remove_insegna_column", columns.data_columns(d, ["row_index"]))
+    return write_rows_job(d, folder, "job_remove_insegna_column", columns.data_columns(d, ["row_index"]))
 
 
 def job_reorder_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Arrange the seven columns in the standard order."""
     d = columns.reorder_columns(job_table(spark, folder, "job_reorder_columns"), COLS, reserved=["row_index"])
-    return write_rows_job(d, "job_reorder_columns", COLS)
+    return write_rows_job(d, folder, "job_reorder_columns", COLS)
 
 
 def job_lowercase_insegna(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-case every Insegna cell."""
     d = cells.transform_cells(job_table(spark, folder, "job_lowercase_insegna"), "Insegna", T.lower)
-    return write_rows_job(d, "job_lowercase_insegna", COLS)
+    return write_rows_job(d, folder, "job_lowercase_insegna", COLS)
 
 
 def job_mass_edit_comune(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the Comune value VALDORNA with WALDORN, matching exactly."""
     d = cells.mass_edit(job_table(spark, folder, "job_mass_edit_comune"), "Comune", [{"from": ["VALDORNA"], "to": "WALDORN"}])
-    return write_rows_job(d, "job_mass_edit_comune", COLS)
+    return write_rows_job(d, folder, "job_mass_edit_comune", COLS)
 
 
 def job_split_insegna_lengths(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +136,7 @@ def job_split_insegna_lengths(spark: SparkSession, folder: str) -> DataFrame:
     )
     cols = columns.data_columns(d, ["row_index"])
     d = d.select("row_index", *[F.col(c).cast("string").alias(c) for c in cols])
-    return write_rows_job(d, "job_split_insegna_lengths", cols)
+    return write_rows_job(d, folder, "job_split_insegna_lengths", cols)
 
 
 #: Split the business types, label each sign, decode the town's entities, and collapse the hamlet's spaces.
@@ -157,7 +155,7 @@ LABEL_AND_TIDY_RECIPE = [
 def job_composite_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Split Tipo, label Insegna, unescape Comune repeatedly, collapse Frazione spaces."""
     d = recipe.apply_recipe(job_table(spark, folder, "job_composite_transform"), LABEL_AND_TIDY_RECIPE)
-    return write_records_job(d, "job_composite_transform", columns.data_columns(d, ["row_index"]))
+    return write_records_job(d, folder, "job_composite_transform", columns.data_columns(d, ["row_index"]))
 
 
 #: The columns that describe a business, by which its types are pivoted.
@@ -191,8 +189,8 @@ def job_columnize_tipo_nr(spark: SparkSession, folder: str) -> DataFrame:
     keys = reshape.discover_keys(d, "Tipo", "row_index")
     m = reshape.columnize_maps(d, "Tipo", "Nr", "row_index", BUSINESS, note="Civico")
     recs = keyed_records(m, "row_index", BUSINESS, [("cells", keys, "{key}"), ("notes", keys, "Civico : {key}")])
-    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
-    write_records(recs, job_output(spark, "job_columnize_tipo_nr"))
+    recs = pin(recs)
+    write_records(recs, result_folder(spark, folder, "job_columnize_tipo_nr"))
     return recs
 
 
@@ -203,7 +201,7 @@ def job_sort_records_by_comune(spark: SparkSession, folder: str) -> DataFrame:
     crit = [rows.Criterion("Comune", case_sensitive=False, blank_position=2)]
     d = rows.sort_records(d, crit, "record_id", "row_index", out="new_index")
     d = d.withColumnRenamed("row_index", "source_index").withColumnRenamed("new_index", "row_index")
-    return write_rows_job(d, "job_sort_records_by_comune", COLS, keep=["source_index"])
+    return write_rows_job(d, folder, "job_sort_records_by_comune", COLS, keep=["source_index"])
 
 
 def job_fold_frazione_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,14 +210,14 @@ def job_fold_frazione_rows(spark: SparkSession, folder: str) -> DataFrame:
         job_table(spark, folder, "job_fold_frazione_rows"), "Frazione", 2, "key", "value", "row_index", ignore_blanks=True, fill_down=False, out="new_index"
     )
     d = d.withColumnRenamed("new_index", "row_index")
-    return write_rows_job(d, "job_fold_frazione_rows", ["Nr", "Insegna", "Comune", "Tipo", "key", "value", "Indirizzo"])
+    return write_rows_job(d, folder, "job_fold_frazione_rows", ["Nr", "Insegna", "Comune", "Tipo", "key", "value", "Indirizzo"])
 
 
 def job_spread_insegna_70(spark: SparkSession, folder: str) -> DataFrame:
     """Spread every 70 consecutive Insegna cells across 70 columns on the block's first row."""
     d = reshape.rows_to_columns(job_table(spark, folder, "job_spread_insegna_70"), "Insegna", 70, "row_index")
     d = number_rows(d.withColumnRenamed("row_index", "source_index"), "source_index", out="row_index")
-    return write_records_job(d, "job_spread_insegna_70", columns.data_columns(d, ["row_index", "source_index"]))
+    return write_records_job(d, folder, "job_spread_insegna_70", columns.data_columns(d, ["row_index", "source_index"]))
 
 
 def per_file_blank_down_comune(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,15 +246,11 @@ def first_word_labels_per_file(spark: SparkSession, folder: str) -> DataFrame:
 def run_recipe_job(spark: SparkSession, folder: str, recipe_id: int = 1, min_partitions: int = 0, output: str | None = None) -> DataFrame:
     """Run a stored recipe end to end over the delivered files and report the timing.
 
-    Reads the register files and the stored recipe, checks the recipe, applies it,
-    writes ordered CSV to ``output``, a new folder (default: one under the output folder), and
-    returns one report row.
+    Reads the register files and the stored recipe, checks the recipe, applies it, writes ordered CSV to
+    ``output`` (default: a folder of its own under the output folder) in place of a former result, and returns
+    one report row. Its splits each have a number, rows, start, end and measured seconds.
     """
     steps = recipe.load_recipe(table(spark, folder, "recipes"), recipe_id)
-    out = output or job_output(spark, f"recipe_{recipe_id}")
-    rep = recipe.run_job(spark, job_table(spark, folder, "run_recipe_job"), steps, out, min_partitions=min_partitions)
-    rows_written = rep["rows"]
-    schema = "recipe_id long, output string, rows long, seconds double, splits int, seconds_per_split double"
-    return spark.createDataFrame(
-        [(recipe_id, out, rows_written, rep["seconds"], rep["splits"], rep["seconds_per_split"])], schema
-    )
+    out = output or result_folder(spark, folder, f"recipe_{recipe_id}")
+    report = recipe.run_job(spark, job_table(spark, folder, "run_recipe_job"), steps, out, min_partitions=min_partitions)
+    return report.select(F.lit(recipe_id).cast("long").alias("recipe_id"), "*")

@@ -15,6 +15,7 @@ from tablesmith.jobs.common import (
     indexed_rows,
     job_output,
     register_rows,
+    result_folder,
     table,
     underscore_names,
     write_records_job,
@@ -31,22 +32,17 @@ from tablesmith.sources.text_out import write_json_lines
 
 def write_csv_header_once(spark: SparkSession, folder: str) -> DataFrame:
     """The register as ordered CSV part files with exactly one header line."""
-    return write_records_job(indexed_rows(spark, folder), "register_csv", COLS)
+    return write_records_job(indexed_rows(spark, folder), folder, "register_csv", COLS)
 
 
 def export_tab_separated(spark: SparkSession, folder: str) -> DataFrame:
     """The register as ordered tab-separated part files with one header line."""
-    from tablesmith.sources.text_out import delimited_records, write_records
-
-    d = indexed_rows(spark, folder)
-    recs = delimited_records(d, "row_index", COLS, sep="\t").cache()
-    write_records(recs, job_output(spark, "register_tsv"))
-    return recs
+    return write_records_job(indexed_rows(spark, folder), folder, "register_tsv", COLS, sep="\t")
 
 
 def export_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The register as JSON-lines part files in line order, null cells left out."""
-    return write_json_lines(register_rows(spark, folder), COLS, "line_id", job_output(spark, "register_jsonl"))
+    return write_json_lines(register_rows(spark, folder), COLS, "line_id", result_folder(spark, folder, "register_jsonl"))
 
 
 # ------------------------------------------------------------------ edit lists

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,28 @@ def exact_names(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, usual)
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Write a result aside, as ``write`` does to the folder it is given, and put it at ``path`` once it is complete.
+
+    A stopped run leaves the former result in place. A former result that is replaced moves to ``_replaced``
+    beside ``path``, which Spark's readers skip, as results are never deleted here.
+    """
+    context = spark.sparkContext
+    new_path = context._jvm.org.apache.hadoop.fs.Path
+    target = new_path(path)
+    files = target.getFileSystem(context._jsc.hadoopConfiguration())
+    run = uuid4().hex
+    staged = new_path(target.getParent(), f"_staged-{run}")
+    write(staged.toString())
+    if files.exists(target):
+        former = new_path(target.getParent(), f"_replaced/{target.getName()}-{run}")
+        files.mkdirs(former.getParent())
+        if not files.rename(target, former):
+            raise OSError(f"cannot move the former result {path} aside")
+    if not files.rename(staged, target):
+        raise OSError(f"cannot move the finished result to {path}")
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back from there.
 

@@ -235,14 +235,17 @@ def _malformed(records: DataFrame) -> DataFrame:
     return recs.select("file_name", "line_no", "field_count", reason.alias("reason"), "raw")
 
 
-def run_counts(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
-    """Per file: lines, records_in, header_ok, records_ok, records_bad."""
+def record_fates(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+    """(file_name, accepted) of every record but blank lines and copies of the header."""
+    records = classify_records(lines, expected).filter(F.col("status") != "skip")
+    return records.select("file_name", ((F.col("status") == "ok") & F.col("header_ok")).alias("accepted"))
+
+
+def run_counts(lines: DataFrame, fates: DataFrame | None = None, expected: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+    """Per file: lines, records_in, header_ok, records_ok, records_bad; ``fates`` are those of record_fates, if at hand."""
+    fates = record_fates(lines, expected) if fates is None else fates
     per_lines = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    recs = classify_records(lines, expected).filter(F.col("status") != "skip")
-    per_recs = recs.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("records_in"),
-        F.sum(F.when((F.col("status") == "ok") & F.col("header_ok"), 1).otherwise(0)).alias("records_ok"),
-    )
+    per_recs = fates.groupBy("file_name").agg(F.count(F.lit(1)).alias("records_in"), F.count_if("accepted").alias("records_ok"))
     heads = header_checks(lines, expected).select("file_name", F.col("accepted").alias("header_ok"))
     d = per_lines.join(heads, "file_name", "left").join(per_recs, "file_name", "left")
     rin = F.coalesce(F.col("records_in"), F.lit(0)).cast("long")

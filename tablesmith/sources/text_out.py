@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.functions.text import cell
+from tablesmith.session import publish
+
 
 def format_field(c: Column, sep: str = ",") -> Column:
     """One field of a delimited record.
@@ -28,7 +31,7 @@ def format_field(c: Column, sep: str = ",") -> Column:
 
 def format_record(cols: Sequence[str], sep: str = ",") -> Column:
     """The record text of one row: its fields joined by ``sep``."""
-    return F.concat_ws(sep, *[format_field(F.col(c), sep) for c in cols])
+    return F.concat_ws(sep, *[format_field(cell(c), sep) for c in cols])
 
 
 def delimited_records(df: DataFrame, order: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
@@ -100,9 +103,9 @@ def _header_field(name: str, sep: str) -> str:
 
 
 def write_records(records: DataFrame, path: str, order: str = "record_no", value: str = "record") -> None:
-    """Write text part files in ``order`` to a new folder."""
+    """Write text part files in ``order`` to the folder ``path``, in place of what it held."""
     ordered = records.repartitionByRange(order).sortWithinPartitions(order).select(value)
-    ordered.write.option("compression", "none").text(path)
+    publish(records.sparkSession, path, lambda folder: ordered.write.option("compression", "none").text(folder))
 
 
 def write_delimited(df: DataFrame, order: str, path: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
