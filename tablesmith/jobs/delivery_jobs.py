@@ -1,14 +1,15 @@
-"""Jobs over many deliveries of the same register: one current register out of all of them."""
+"""Jobs over many deliveries: one current register out of all of them, and records from files in any dialect."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith import REGISTER_COLUMNS as COLS
-from tablesmith.jobs.common import job_output, register_lines, table
-from tablesmith.operators import versions
+from tablesmith.jobs.common import job_output, register_lines, register_rows, table
+from tablesmith.operators import spelling, versions
 from tablesmith.session import pin
 from tablesmith.sources.csv_lines import parse_records
+from tablesmith.sources.uploads import read_uploads
 
 
 def merge_deliveries_into_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +26,20 @@ def merge_deliveries_into_register(spark: SparkSession, folder: str) -> DataFram
     path = job_output(spark, "merged_register")
     merged.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no").write.parquet(path)
     return spark.read.parquet(path)
+
+
+def read_office_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all uploaded files, whatever their delimiter, encoding and line ends.
+
+    A report of every file, rejected ones included, and the rejected records are written beside them.
+    """
+    records, malformed, report = read_uploads(table(spark, folder, "register_uploads"))
+    report.write.parquet(job_output(spark, "upload_report"))
+    malformed.write.parquet(job_output(spark, "upload_quarantine"))
+    return records
+
+
+def propose_typing_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """An edit list that turns mistyped towns and streets of the uploads into the register's spellings."""
+    columns = ["Comune", "Indirizzo"]
+    return spelling.propose_typing_edits(read_office_uploads(spark, folder), register_rows(spark, folder), columns)

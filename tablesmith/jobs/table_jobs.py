@@ -386,7 +386,7 @@ def clean_register_standard(spark: SparkSession, folder: str) -> DataFrame:
     d = pin(cleaned_cells(spark, folder))
     d = number_rows(d, "line_id", out="row_index")
     d = rows.with_record_id(d, "__nr", "row_index", blank_is="null")
-    crit = [rows.Criterion("Comune", case_sensitive=True, blank_position=2)]
+    crit = [rows.Criterion("Comune", case_sensitive=True, blank_position=2, empty_is_blank=False)]
     d = rows.sort_records(d, crit, "record_id", "row_index", out="new_index")
     d = d.select(F.col("new_index").alias("row_index"), "line_id", *COLS)
     path = job_output(spark, "register_clean")

@@ -88,7 +88,7 @@ class Criterion:
 
     value_type 'string' or 'number'. Valid values rank 0; blanks rank
     ``blank_position`` and errors (cells that do not read as the type) ``error_position``.
-    ``reverse`` flips only the values.
+    ``reverse`` flips only the values. ``empty_is_blank`` tells whether '' is a blank, like null, or a text.
     """
 
     column: str
@@ -97,6 +97,7 @@ class Criterion:
     case_sensitive: bool = False
     blank_position: int = 2
     error_position: int = 1
+    empty_is_blank: bool = True
 
     @classmethod
     def from_json(cls, c: dict) -> "Criterion":
@@ -125,8 +126,9 @@ class Criterion:
         if self.value_type not in ("string", "text"):
             raise ValueError(f"cannot sort by value type {self.value_type!r}")
         key = v if self.case_sensitive else F.lower(v)
-        key = F.when(~blank(v), key)
-        rank = F.when(blank(v), self.blank_position).otherwise(0)
+        none = blank(v) if self.empty_is_blank else v.isNull()
+        key = F.when(~none, key)
+        rank = F.when(none, self.blank_position).otherwise(0)
         return key, rank
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,20 +50,21 @@ def output_dir(spark: SparkSession) -> str:
 
 
 @contextmanager
-def exact_names(spark: SparkSession) -> Iterator[None]:
-    """Tell columns apart by their exact names while a plan is built, so that ``Bar`` and ``BAR`` can stand side by side.
-
-    The setting holds for the whole session meanwhile, so other threads that build plans see it too.
-    """
-    setting = "spark.sql.caseSensitive"
+def planned_with(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Build plans with a session setting. Other threads that build plans meanwhile see it too."""
     usual = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.set(setting, usual)
 
 
+def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tell columns apart by their exact names while a plan is built, so that ``Bar`` and ``BAR`` can stand side by side."""
+    return planned_with(spark, "spark.sql.caseSensitive", "true")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Write a result aside, as ``write`` does to the folder it is given, and put it at ``path`` once it is complete.
 

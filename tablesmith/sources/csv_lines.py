@@ -170,14 +170,20 @@ def header_checks(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS)
     return d.select("file_name", "header", accepted.alias("accepted"), problem.alias("problem"), "bom")
 
 
-def classify_records(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS, unfinished: bool = True) -> DataFrame:
+def classify_records(
+    lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS, unfinished: bool = True, crlf: bool = False
+) -> DataFrame:
     """Every record after the header with its fate; ``unfinished`` as in csv_records.
 
+    With ``crlf``, a carriage return at the end of a record belongs to its line break, not to its last field.
+
     Columns: file_name, line_no, raw, open_quote, fields (values), field_count,
     header_ok, status ('ok', 'bad' or 'skip' for blank and header-copy records).
     """
     header_text = ",".join(expected)
     recs = csv_records(lines, unfinished)
+    if crlf:
+        recs = recs.withColumn("raw", F.when(F.col("open_quote"), F.col("raw")).otherwise(F.regexp_replace("raw", r"\r\z", "")))
     heads = header_checks(lines, expected).select("file_name", F.col("accepted").alias("header_ok"))
     recs = recs.join(join_side(heads, heads.count()), "file_name", "left")
     recs = recs.withColumn("fields", parse_fields(F.col("raw")))
@@ -204,15 +210,17 @@ def _accepted(records: DataFrame, expected: Sequence[str]) -> DataFrame:
     return records.filter((F.col("status") == "ok") & F.col("header_ok")).select("file_name", "line_no", *cols)
 
 
-def parse_with_quarantine(lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """The numbered table of parse_records and the malformed records of quarantine, from one parse.
+def parse_with_quarantine(
+    lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS, crlf: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered table of parse_records and the malformed records of quarantine, from one parse; ``crlf`` as in classify_records.
 
     The parse is the costly part (regex scans and ordered line states); numbering reads the
     table several times, so both results start from the written records.
     """
     bad = F.col("status") == "bad"
     records = pin(
-        classify_records(lines, expected)
+        classify_records(lines, expected, crlf=crlf)
         .filter(F.col("header_ok") & (F.col("status") != "skip"))
         .withColumns({"raw": F.when(bad, F.col("raw")), "fields": F.when(~bad, F.col("fields"))})
     )
