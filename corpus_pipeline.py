@@ -57,15 +57,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or twice."""
+    """Documents as often as the mix of sources takes them: not at all, once or twice.
+
+    Null and empty texts have no words, so whether they are taken doesn't matter to the mix.
+    """
     mixed = mixing.mix(docs, F.array("source"))
-    return mixed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns]
-    )
+    numbered = mixed.toDF(*[f"c{i}" for i in range(len(mixed.columns))])
+    width = len(docs.columns)
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(numbered.columns[-1])))
+    return numbered.select(*numbered.columns[:width], copies.alias("copy")).drop("copy").toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces of all documents, dealt to sequences of at most 2048 tokens."""
+    """Token pieces of all documents, dealt to sequences of at most 2048 tokens; null and empty texts are one end token."""
     return packing.pack_documents(docs)
 
 
