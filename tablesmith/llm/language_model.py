@@ -143,7 +143,7 @@ def text_words(text: bytes | None) -> list[bytes]:
 
 
 def count_words(docs: DataFrame, held: int = 300_000) -> DataFrame:
-    """(part, word, n): how often each word occurs in the texts of each ``part``, a number."""
+    """(word, n, parts): how often each word occurs, and in the texts of each ``part``, a number: an array of part and n."""
 
     def run(batches):
         seen: dict[int, Counter] = {}
@@ -161,7 +161,10 @@ def count_words(docs: DataFrame, held: int = 300_000) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([part] * len(words), pa.int32()), words, counts], names=["part", "word", "n"])
 
     rows = docs.select("part", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "part int, word binary, n long").groupBy("part", "word").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(run, "part int, word binary, n long")
+    # Shuffled by word alone, so both sums find their rows together.
+    by_part = counted.repartition("word").groupBy("part", "word").agg(F.sum("n").alias("n"))
+    return by_part.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("part", "n")).alias("parts"))
 
 
 def most_frequent(rows: DataFrame, entries: int) -> Column:
@@ -279,10 +282,10 @@ def train(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, languages: int
     part = F.coalesce(*[F.when(F.col("lang") == name, i) for i, name in enumerate(names)], F.lit(len(names)))
     parted = docs.select(part.alias("part"), "text")
     texts = {r["part"]: r["count"] for r in parted.groupBy("part").count().collect()}
-    by_part = pin(count_words(parted))
-    words = pin(by_part.groupBy("word").agg(F.sum("n").alias("n")))
+    counted = pin(count_words(parted))
+    words = counted.select("word", "n")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    contexts = pin(count_contexts(by_part))
+    contexts = pin(count_contexts(counted.select("word", F.inline("parts"))))
     end = np.uint64((SPACE + 1) << SYMBOL_BITS | (END + 1))
     short = F.col("key").bitwiseAND(F.lit((1 << SYMBOL_BITS * (TOP_ORDER + 1)) - 1))
     short = contexts.groupBy("part", short.alias("key")).agg(F.sum("n").alias("n")).toPandas()
