@@ -114,12 +114,20 @@ def mix(docs: DataFrame, sources: Column, targets=weighted_targets, seed: int =
     ``sources`` is each row's array of sources; an element may be null, which is a source of its
     own. ``targets`` maps {source: words} to {source: words wanted}. Null and empty texts have
     size 0 and are taken or not with no effect on the targets. Rows with equal id and text are
-    taken together. Reruns over the same rows choose the same documents.
+    taken together. Reruns over the same rows choose the same documents. The new columns come last, so where
+    ``docs`` has columns of the same names, tell them apart by place.
 
     The number of patterns must suit the driver's memory; documents may be any number.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
-    sized = docs.withColumns({"mix_size": word_count(F.col("text")), "mix_sources": F.array_sort(F.array_distinct(sources)), "mix_key": key})
+    # Numbered names inside, as columns of the documents may be called like those made here.
+    own = [f"c{i}" for i in range(len(docs.columns))]
+    sized = docs.select(
+        *[F.col(f"`{c}`").alias(name) for c, name in zip(docs.columns, own, strict=True)],
+        word_count(F.col("text")).alias("mix_size"),
+        F.array_sort(F.array_distinct(sources)).alias("mix_sources"),
+        key.alias("mix_key"),
+    )
     facts = pin(sized.groupBy("mix_sources", "mix_key").agg(F.sum("mix_size").alias("size")))
     in_range = F.floor((F.shiftrightunsigned("mix_key", 1)) / F.lit((1 << 63) // RANGES)).cast("int")
     sums = pin(facts.groupBy("mix_sources", in_range.alias("range")).agg(F.sum("size").alias("size")))
@@ -142,7 +150,8 @@ def mix(docs: DataFrame, sources: Column, targets=weighted_targets, seed: int =
     return (
         sized.join(F.broadcast(cuts), "mix_sources")  # one row per pattern
         .withColumn("mix_copies", F.col("copies") + once_more.cast("int"))
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "mix_size", "mix_sources", "mix_copies")
+        .select(*own, "mix_size", "mix_sources", "mix_copies")
+        .toDF(*docs.columns, "mix_size", "mix_sources", "mix_copies")
     )
 
 

@@ -73,8 +73,14 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3, tree_size:
     """
     prints = pin(fingerprints(docs, words))
     firsts = pin(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(_links(firsts.where("first IS NOT NULL"), radius, tree_size))
+    links = _links(firsts.where("first IS NOT NULL"), radius, tree_size)
     # One document may have several rows with other fingerprints; its id ties them together.
+    split = prints.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("simhash").alias("low"), F.max("simhash").alias("high"))
+    split = pin(split.where("low <> high").select("doc_id"))
+    if split.count():
+        tied = prints.join(split, "doc_id").join(firsts, "simhash")
+        links = links.unionAll(tied.select("doc_id", "first"))
+    groups = connected_components(links)
     labels = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
         "simhash", F.coalesce("component", "first").alias("component_id")
     )

@@ -133,3 +133,22 @@ def test_pipeline_runs_on_odd_rows(spark, odd_docs, no_docs, tmp_path):
             found.write.parquet(f"{tmp_path}/{name}-{number}")
             docs = spark.read.parquet(f"{tmp_path}/{name}-{number}")
         assert (docs.count() > 0) == (name == "odd")
+
+
+def test_columns_may_be_called_like_those_of_the_mix(spark):
+    names = ["copies", "mix_size", "mix_copies", "cut", "extra"]
+    docs = spark.createDataFrame([(i, f"word {i}", "ab"[i % 2], *names) for i in range(40)], ["doc_id", "text", "source", *names])
+    mixed = mixing.mix(docs, F.array("source"))
+    assert mixed.columns == [*docs.columns, "mix_size", "mix_sources", "mix_copies"]
+    assert {tuple(r)[3:8] for r in mixed.collect()} == {tuple(names)} and {r[8] for r in map(tuple, mixed.collect())} == {2}
+    import corpus_pipeline
+
+    taken = corpus_pipeline.mix_sources(spark, docs, "")
+    assert taken.columns == docs.columns and {tuple(r)[3:] for r in taken.collect()} == {tuple(names)}
+
+
+def test_rows_of_one_document_stay_in_one_group(spark):
+    one, two, three = "the river ran past old mills", "farmers carried grain along narrow roads", "winter closed every pass and buried it"
+    docs = spark.createDataFrame([(9, one), (4, one), (9, two), (7, two), (9, three), (8, "quite another text")], "doc_id long, text string")
+    found = simhash.near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(4, 4), (7, 4), (8, 8), (9, 4), (9, 4), (9, 4)]
