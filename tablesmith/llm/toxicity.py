@@ -2,9 +2,11 @@
 
 A lone hostile word says little: "you idiot" is an attack, "not an idiot" and "they called
 me an idiot" are not. Small transducers read the classes of a clause's words one after the
-other, each marking what it knows (negation, reported speech, a person addressed), and the
-last two emit the insults and threats they recognise with all marks. The five are composed
-into one machine, so a clause is read once.
+other. Three mark what they know (negation, reported speech, a person addressed), two emit the
+insults and threats they recognise with all marks, and one finds reports that follow a quotation
+("You idiot," she said). The six are composed into one machine, so a clause is read once.
+
+An insult without a mark counts little on its own and more beside another attack in the same text.
 
 Hostile words and word stems beyond the built-in list, in any language, and the weight of
 each kind of match are learned from labelled documents.
@@ -33,7 +35,9 @@ REPORTS = "said says say told called calls wrote writes claims claimed quoted qu
 
 #: Chance that a document is toxic, given one match of the kind, before any labels are seen.
 PRIOR = {
-    "insult": 0.6,
+    "insult": 0.25,
+    "insult taught": 0.25,
+    "insult repeated": 0.6,
     "insult aimed": 0.85,
     "insult negated": 0.15,
     "insult reported": 0.2,
@@ -41,10 +45,14 @@ PRIOR = {
     "threat negated": 0.1,
     "threat reported": 0.2,
 }
+#: Most that a built-in word counts for alone, whatever the labels say: less than an attack.
+ALONE = 0.29
+ATTACKS = ("insult", "insult taught", "insult aimed", "threat aimed")
 EXAMPLES = 12_000
 CANDIDATES = 20_000
 STEMS = range(4, 9)
-WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
+#: Words, ends of quotations (two characters), ends of clauses, and starts of quotations.
+WORD = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)?|[.,!?]["“”»]|(?<=\w)["“”»][\s.,]|[.!?;:\n]|["“„«](?=\w)""")
 SCOPE = 3
 
 Arcs = dict[tuple[int, str], tuple[int, str]]
@@ -58,6 +66,7 @@ def mark_scope(trigger: str, marked: tuple[str, ...], mark: str, scope: int | No
         rest = max(state - 1, 0) if scope else state
         arcs[state, trigger] = (last, trigger)
         arcs[state, "end"] = (0, "end")
+        arcs[state, "close"] = (0, "close")
         for symbol in marked:
             arcs[state, symbol] = (rest, f"{symbol} {mark}" if state else symbol)
         arcs[state, ""] = (rest, "")  # any other symbol passes unchanged
@@ -65,13 +74,18 @@ def mark_scope(trigger: str, marked: tuple[str, ...], mark: str, scope: int | No
 
 
 def accept(kind: str, needs_target: bool) -> Arcs:
-    """Transducer: emit ``kind`` with its strongest mark; a target up to SCOPE words later aims it."""
+    """Transducer: emit each ``kind`` once, as "!", with its strongest mark.
+
+    A target up to SCOPE words later aims it: a threat is emitted only then, an insult is revised ("^").
+    """
     arcs: Arcs = {}
     for state in range(SCOPE + 1):
         rest = max(state - 1, 0)
         arcs[state, ""] = (rest, "")
         arcs[state, "end"] = (0, "end")
-        arcs[state, "target"] = (0, f"!{kind} aimed" if state else "target")
+        arcs[state, "open"] = (0, "open")
+        arcs[state, "close"] = (0, "close")
+        arcs[state, "target"] = (0, f"{'!' if needs_target else '^'}{kind} aimed" if state else "target")
         arcs[state, kind] = (SCOPE, "" if needs_target else f"!{kind}")
         arcs[state, f"{kind} aimed"] = (0, f"!{kind} aimed") if not needs_target else (SCOPE, "")
         for mark in ("negated", "reported"):
@@ -80,6 +94,17 @@ def accept(kind: str, needs_target: bool) -> Arcs:
     return arcs
 
 
+def report_quotation() -> Arcs:
+    """Transducer: a report up to SCOPE words after a quotation turns to "<", as it reports what was quoted."""
+    arcs: Arcs = {}
+    for state in range(SCOPE + 1):
+        arcs[state, ""] = (max(state - 1, 0), "")
+        arcs[state, "end"] = (0, "end")
+        arcs[state, "close"] = (SCOPE, "close")
+        arcs[state, "report"] = (0, "<" if state else "report")
+    return arcs
+
+
 def compose(first: Arcs, second: Arcs, alphabet: set[str]) -> Arcs:
     """One transducer that does what ``second`` does to the output of ``first``."""
     arcs: Arcs = {}
@@ -106,14 +131,15 @@ def step(arcs: Arcs, state: int, symbol: str) -> tuple[int, str]:
 def grammar() -> Arcs:
     """Negation, reported speech, targets, insults and threats as one transducer over word classes."""
     hostile = ("insult", "threat")
-    alphabet = {"", "insult", "threat", "target", "negation", "report", "end"}
+    alphabet = {"", "insult", "threat", "target", "negation", "report", "end", "open", "close"}
     machine = mark_scope("negation", hostile, "negated")
     reported = tuple(f"{h}{m}" for h in hostile for m in ("", " negated"))
     machine = compose(machine, mark_scope("report", reported, "reported", scope=None), alphabet)
     marked = tuple(f"{r}{m}" for r in reported for m in ("", " reported"))
     machine = compose(machine, mark_scope("target", marked, "aimed"), alphabet)
     machine = compose(machine, accept("insult", needs_target=False), alphabet)
-    return compose(machine, accept("threat", needs_target=True), alphabet)
+    machine = compose(machine, accept("threat", needs_target=True), alphabet)
+    return compose(machine, report_quotation(), alphabet)
 
 
 @dataclass
@@ -139,6 +165,8 @@ class ToxicityModel:
                 if len(known) > 500_000:
                     known.clear()
                     known.update(classes)
+                if not word[0].isalpha():
+                    return ("close" if len(word) == 2 else "open", 1.0)
                 strength = max((stems.get(word[:n], 0.0) for n in STEMS if len(word) >= n), default=0.0)
                 known[word] = ("insult", strength) if strength else nothing
             return known[word]
@@ -147,13 +175,28 @@ class ToxicityModel:
             words = WORD.findall(text.lower())
             if not any(class_of(w)[0] in ("insult", "threat") for w in set(words)):
                 return []
-            matches, state, strength = [], 0, 1.0
+            matches: list[tuple[str, float]] = []
+            state = insult = opened = closed = 0
             for word in words:
-                kind, own = class_of(word)
-                strength = own if kind in ("insult", "threat") else strength
-                state, out = machine[state, kind]
-                if out[:1] == "!":
+                symbol, strength = class_of(word)
+                state, out = machine[state, symbol]
+                if symbol == "open":
+                    opened = len(matches)
+                elif symbol == "close":
+                    closed = len(matches)
+                if out == "!insult":
+                    insult = len(matches)
+                    matches.append(("insult" if word in INSULTS else "insult taught", strength))
+                elif out[:1] == "!":
                     matches.append((out[1:], strength))
+                elif out[:1] == "^":
+                    matches[insult] = (out[1:], matches[insult][1])
+                elif out == "<":
+                    for at in range(opened, closed):
+                        kind, own = matches[at]
+                        matches[at] = (kind if kind.endswith("negated") else f"{kind.split()[0]} reported", own)
+            if sum(kind in ATTACKS for kind, _ in matches) > 1:
+                matches = [("insult repeated" if kind in ATTACKS[:2] else kind, own) for kind, own in matches]
             return matches
 
         return read
@@ -276,7 +319,8 @@ def _match_chances(known: DataFrame, model: ToxicityModel, weight: int = 4) -> d
     found = known.select("text", "label").mapInArrow(count_kinds, "kind string, label int, docs long")
     for row in found.groupBy("kind", "label").agg(F.sum("docs").alias("docs")).collect():
         counts[row["kind"], row["label"]] += row["docs"]
-    return {k: (counts[k, 1] + weight * p) / (counts[k, 0] + counts[k, 1] + weight) for k, p in PRIOR.items()}
+    chance = {k: (counts[k, 1] + weight * p) / (counts[k, 0] + counts[k, 1] + weight) for k, p in PRIOR.items()}
+    return chance | {"insult": min(chance["insult"], ALONE)}
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -32,6 +32,58 @@ def test_grammar_tells_attacks_from_mentions():
     assert model.score(read("you are an idiot")) > 0.3 > model.score(read("he is not an idiot"))
 
 
+def test_a_lone_hostile_word_is_no_attack():
+    model = toxicity.ToxicityModel()
+    score = {t: model.score(model.reader()(t)) for t in (
+        "what an idiot", "an idiot. and a clown", "idiot, you clown", '"You idiot!" she said', "You idiot! \"No,\" she said",
+    )}
+    assert [s >= 0.3 for s in score.values()] == [False, True, True, False, True]
+    assert len(model.reader()("idiot, you clown")) == 2
+
+
+def plain_reading(words: list[str]) -> list[str]:
+    """Matches found by looking around each word of a text in its clause."""
+    found: dict[int, str] = {}  # kind of match by the place of its hostile word; "" for a threat to nobody
+    start = quote = 0
+    for at, word in enumerate(words):
+        near = range(max(start, at - 3), at)
+        if word in (".", ',"'):
+            start = at + 1
+        elif word == '"':
+            quote = at
+        elif word in ("idiot", "kill"):
+            kind = "insult" if word == "idiot" else "threat"
+            marks = [" negated" if "not" in [words[i] for i in near] else "", " reported" if "said" in words[start:at] else ""]
+            aimed = " aimed" if kind == "insult" and "you" in [words[i] for i in near] else ""
+            mark = marks[0] or marks[1] or aimed
+            found[at] = kind + mark if mark or kind == "insult" else ""
+        elif word == "you":
+            idiot, kill = (max((i for i in near if words[i] == w and i >= quote), default=-1) for w in ("idiot", "kill"))
+            if found.get(idiot) == "insult":
+                found[idiot] = "insult aimed"
+            elif found.get(kill) == "":
+                found[kill] = "threat aimed"
+        elif word == "said" and start and words[start - 1] == ',"' and at - start < 3:
+            for i in range(quote, start):
+                if found.get(i) and not found[i].endswith("negated"):
+                    found[i] = f"{found[i].split()[0]} reported"
+    kinds = [kind for kind in found.values() if kind]
+    several = sum(kind in ("insult", "insult aimed", "threat aimed") for kind in kinds) > 1
+    return sorted("insult repeated" if several and kind == "insult" else kind for kind in kinds)
+
+
+def test_composed_grammar_agrees_with_a_plain_reading():
+    rng, read = random.Random(11), toxicity.ToxicityModel().reader()
+    for _ in range(4000):
+        # Made-up clauses; every quotation is closed before the next begins.
+        words: list[str] = []
+        for part in range(rng.randint(1, 4)):
+            clause = rng.choices(["idiot", "kill", "you", "not", "said", "tree", "."], [3, 2, 3, 1, 1, 5, 1], k=rng.randint(1, 6))
+            words += ['"', *[w for w in clause if w != "."], "tree", ',"'] if part % 2 else clause
+        text = " ".join(words).replace('" ', '"').replace(' ,"', '," ')
+        assert sorted(kind for kind, _ in read(text)) == plain_reading(words), text
+
+
 def test_toxicity_learns_words_and_keeps_odd_rows(spark, odd_docs, no_docs):
     # Made-up hostile word "zorbel", in every toxic document.
     rows = [(i, prose(i) + (f" zorbel{'xyz'[i % 3]}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
