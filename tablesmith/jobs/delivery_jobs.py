@@ -28,6 +28,18 @@ def merge_deliveries_into_register(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def register_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What every register entry said, from which month and until when, from all delivered files.
+
+    The history is written as a table in order of number and month, so that one entry's past is found in few files.
+    """
+    records = parse_records(register_lines(spark, folder), numbered=False).select("file_name", "line_no", *COLS)
+    history = versions.entry_history(versions.with_entries(records), table(spark, folder, "register_files"), COLS)
+    path, order = job_output(spark, "register_history"), ["Nr", "valid_from", "row_no"]
+    history.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_office_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Records of all uploaded files, whatever their delimiter, encoding and line ends.
 

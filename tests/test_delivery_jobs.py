@@ -62,6 +62,57 @@ def test_merge_matches_a_plain_pass(spark, data_root, name):
     assert want and [tuple(r) for r in found] == want
 
 
+def test_history_of_entries(spark, tmp_path):
+    folder = deliver(
+        spark,
+        str(tmp_path),
+        {
+            "a.csv": ("2023-01-01", 1, ["1,bar,A,,,,", ",annex,A,,,,", "2,shop,A,,,,"]),
+            "b.csv": ("2023-02-01", 2, ["1,old,A,,,,", "1,bar,A,,,,", ",annex,A,,,,"]),  # says the same as the month before
+            "c.csv": ("2023-04-01", 3, ["1,bar,A,,,,", ",,annex,A,,,"]),  # the same words in other columns
+            "d.csv": ("2023-03-01", 9, [",annex,A,,,,", "1,bar,A,,,,", "2,shop,A,,,,"]),  # lands late, lacks the second row
+            "e.csv": ("2023-05-01", 4, ["1,bar,A,,,,", ",annex,A,,,,"]),  # as at first
+            "unlisted.csv": (None, 0, ["2,stall,A,,,,"]),
+        },
+    )
+    found = delivery_jobs.register_history(spark, folder)
+    assert found.columns == ["Nr", "valid_from", "valid_to", "row_no", *COLS[1:]]
+    months = [(r["Nr"], r["valid_from"] and r["valid_from"].month, r["valid_to"] and r["valid_to"].month, r["row_no"], r["Insegna"]) for r in found.collect()]
+    assert sorted(months, key=lambda r: (r[0], r[1] or 0, r[3])) == [
+        ("1", 1, 3, 0, "bar"), ("1", 1, 3, 1, "annex"), ("1", 3, 4, 0, "bar"), ("1", 4, 5, 0, "bar"), ("1", 4, 5, 1, None),
+        ("1", 5, None, 0, "bar"), ("1", 5, None, 1, "annex"), ("2", None, 1, 0, "stall"), ("2", 1, None, 0, "shop"),
+    ]
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_history_matches_a_plain_pass(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    files = {r["file_name"]: (r["period_start"], r["modified_at"]) for r in spark.read.parquet(f"{folder}/register_files.parquet").collect()}
+    entries: list[tuple] = []
+    for r in file_jobs.parse_register_csv(spark, folder).orderBy("row_index").collect():
+        if r["Nr"] is not None:
+            entries.append((r["Nr"], r["file_name"], r["line_no"], []))
+        if entries and entries[-1][1] == r["file_name"]:
+            entries[-1][3].append(tuple(r[c] for c in COLS[1:]))
+    counted: dict = {}
+    for number, file, line, rows in entries:
+        month, landed = files.get(file, (dt.date.min, dt.datetime.min))
+        key = number, month
+        counted[key] = max(counted.get(key, ((dt.datetime.min, "", -1), [])), ((landed, file, line), rows), key=lambda e: e[0])
+    opened: list[list] = []
+    for (number, month), (_, rows) in sorted(counted.items()):
+        if opened and opened[-1][0] == number:
+            if opened[-1][3] == rows:
+                continue
+            opened[-1][2] = month
+        opened.append([number, month, None, rows])
+    want = [
+        (number, None if start == dt.date.min else start, end, i, *row) for number, start, end, rows in opened for i, row in enumerate(rows)
+    ]
+    found = delivery_jobs.register_history(spark, folder).collect()
+    assert want and sorted(map(tuple, found), key=repr) == sorted(want, key=repr)
+
+
 def test_copies_are_skipped_after_a_restart(spark, tmp_path):
     def land(name: str, time: int, records: list[str]) -> None:
         part = f"{tmp_path}/{name}"
