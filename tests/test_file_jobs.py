@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import html
+import io
+import re
+
 import pytest
 
 from tablesmith import REGISTER_COLUMNS as COLS
@@ -94,6 +99,40 @@ def test_hamlet_and_number_fold_into_rows(spark, data_root, parsed, parsed_once)
     assert [(r["key"], r["value"]) for r in found if r["key"]] == want
 
 
+def written_fields(job, spark, folder: str) -> list[list[str]]:
+    """Header and fields of the CSV records that a job wrote."""
+    found = job(spark, folder).orderBy("record_no").collect()
+    assert [r["record_no"] for r in found] == list(range(len(found)))
+    return [next(csv.reader(io.StringIO(r["record"], newline=""), strict=True)) if r["record"] else [""] for r in found]
+
+
+def test_signs_are_labelled_and_types_split(spark, data_root, parsed, parsed_once):
+    header, *found = written_fields(file_jobs.job_composite_transform, spark, f"{data_root}/odd")
+    width = max(len(r["Tipo"].split("-")) for r in parsed if r["Tipo"])
+    types = [f"Tipo {i + 1}" for i in range(width)]
+    assert header == ["Nr", "Insegna", "Comune", *types, "Frazione", "Civico", "Indirizzo"]
+    assert len(found) == len(parsed)
+    for place, (fields, r) in enumerate(zip(found, parsed, strict=True)):
+        pieces = (r["Tipo"] or "").split("-")
+        town = r["Comune"] or ""
+        while town != html.unescape(town):
+            town = html.unescape(town)
+        hamlet = re.sub(r"[ \t\n\r\f\v]+", " ", r["Frazione"] or "")
+        want = [r["Nr"], label(r["Insegna"], place), town, *pieces, *[""] * (width - len(pieces)), hamlet, r["Civico"], r["Indirizzo"]]
+        assert fields == [w or "" for w in want]
+
+
+def test_seventy_signs_to_a_row(spark, data_root, parsed, parsed_once):
+    header, *found = written_fields(file_jobs.job_spread_insegna_70, spark, f"{data_root}/odd")
+    assert header == ["Nr", *[f"Insegna {i + 1}" for i in range(70)], *COLS[2:]]
+    want = []
+    for place, r in enumerate(parsed):
+        signs = [b["Insegna"] for b in parsed[place : place + 70]] if place % 70 == 0 else []
+        if signs or any(r[c] is not None for c in COLS if c != "Insegna"):
+            want.append([v or "" for v in (r["Nr"], *signs, *[""] * (70 - len(signs)), *[r[c] for c in COLS[2:]])])
+    assert found == want
+
+
 def test_recipe_inside_each_file(spark, data_root, parsed):
     folder, want = f"{data_root}/odd", {}
     for name in {r["file_name"] for r in parsed}:

@@ -10,7 +10,7 @@ from html.entities import name2codepoint
 import pytest
 
 from tablesmith import REGISTER_COLUMNS as COLS
-from tablesmith.jobs import file_jobs, table_jobs
+from tablesmith.jobs import attribute_jobs, file_jobs, table_jobs
 
 INTEGER = re.compile(r"[+-]?[0-9]+\Z")
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
@@ -237,3 +237,74 @@ def test_pivot_of_numbers_by_type(spark, data_root):
         fields = [*group, *[cells.get(k) for k in sorted(types)], *[";".join(notes.get(k, [])) for k in sorted(types)]]
         quoted = [f'"{f.replace(chr(34), chr(34) * 2)}"' if re.search('[,"\r\n]', f or "") else f or "" for f in fields]
         assert Counter(r["record"]) == Counter(",".join(quoted))
+
+
+def by_town(register: list[dict]) -> list[tuple]:
+    """Records by their greatest town, last first and those without a town before all; repeated towns are blanked."""
+    keyed = [(max((r["Comune"] for r in group if r["Comune"]), default=None), group) for group in records(register)]
+    without = [group for town, group in keyed if town is None]
+    named = sorted((k for k in keyed if k[0] is not None), key=lambda k: k[0], reverse=True)  # a stable sort, also in reverse
+    rows = [r for group in [*without, *[group for _, group in named]] for r in group]
+    towns = [r["Comune"] for r in rows]
+    return [(i, r["line_id"], None if i and towns[i - 1] == towns[i] else towns[i]) for i, r in enumerate(rows)]
+
+
+def two_types(r: dict) -> tuple:
+    first, second = cut(r["Tipo"], "-", 2)
+    return r["line_id"], r["Nr"], second, r["Insegna"], r["Comune"], r["Tipo"], first, r["Frazione"], r["Civico"], r["Indirizzo"]
+
+
+@pytest.mark.parametrize(
+    ("job", "want"),
+    [
+        (table_jobs.apply_recipe_municipality_names, lambda rows: [(r["line_id"], decode(r["Comune"])[0] or "SCONOSCIUTO") for r in rows]),
+        (
+            table_jobs.apply_recipe_drop_and_order,
+            lambda rows: [(r["line_id"], *[r[c] for c in ("Comune", "Indirizzo", "Civico", "Insegna", "Tipo", "Nr")]) for r in rows],
+        ),
+        (table_jobs.apply_recipe_records_by_town, by_town),
+        (table_jobs.apply_recipe_types_into_columns, lambda rows: [two_types(r) for r in rows]),
+    ],
+    ids=["municipality_names", "drop_and_order", "records_by_town", "types_into_columns"],
+)
+def test_stored_recipes(spark, data_root, register, job, want):
+    assert Counter(map(tuple, job(spark, f"{data_root}/odd").collect())) == Counter(want(register))
+
+
+def pivot(rows: list[dict], group: list[str], key: str, value: str, note: str) -> list[tuple]:
+    groups: dict = {}
+    for r in rows:
+        cells, notes = groups.setdefault(tuple(r[c] for c in group), ({}, defaultdict(list)))
+        if r[key]:
+            cells[r[key]] = r[value]
+            if r[note] is not None:
+                notes[r[key]].append(r[note])
+    return [
+        (i, *named, {k: v for k, v in cells.items() if v is not None}, {k: ";".join(v) for k, v in notes.items()})
+        for i, (named, (cells, notes)) in enumerate(groups.items())
+    ]
+
+
+def test_pivots_with_notes(spark, data_root, register):
+    folder = f"{data_root}/odd"
+    found = table_jobs.columnize_tipo_nr_table(spark, folder).orderBy("row_index").collect()
+    assert [tuple(r) for r in found] == pivot(register, ["Insegna", "Comune", "Frazione", "Indirizzo"], "Tipo", "Nr", "Civico")
+    sheet = [r.asDict() for r in spark.read.parquet(f"{folder}/attribute_rows.parquet").orderBy("line_id").collect()]
+    found = attribute_jobs.columnize_attributes_with_notes(spark, folder).orderBy("row_index").collect()
+    want = pivot(sheet, ["entity"], "attr_key", "attr_value", "attr_note")
+    assert [tuple(r) for r in found] == want
+    found = attribute_jobs.columnize_attributes(spark, folder).orderBy("row_index").collect()
+    assert [tuple(r) for r in found] == [row[:-1] for row in want]
+
+
+def test_estimates_stay_near_exact_counts(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = table_jobs.register_rows(spark, folder).select(*COLS).collect()
+    found = {r["column_name"]: r["approx_distinct"] for r in table_jobs.approx_distinct_per_column(spark, folder).collect()}
+    exact = {c: len({r[c] for r in rows} - {None}) for c in COLS}
+    assert found == pytest.approx(exact, rel=0.05)
+    towns = Counter(r["Comune"] for r in rows if r["Comune"] is not None)
+    top = {r["comune"]: (r["est_rows"], r["share"]) for r in table_jobs.approx_top_municipalities(spark, folder).collect()}
+    assert {t for t, n in towns.items() if n >= 0.02 * len(rows)} <= set(top) <= {t for t, n in towns.items() if n >= 0.01 * len(rows)}
+    for town, (n, share) in top.items():
+        assert (n, share) == (pytest.approx(towns[town], rel=0.05), pytest.approx(n / len(rows)))
