@@ -24,6 +24,7 @@ from tablesmith.llm.texts import bounded_sample, smallest_reachable
 from tablesmith.plans.components import connected_components
 from tablesmith.session import pin
 
+#: Vectors to a cell on average, and most vectors to a block.
 CELL = 4096
 BLOCK = 2048
 #: Guests of so many blocks meet a block in one task.
@@ -38,7 +39,7 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK, cell: int = CELL) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row with ``vec_id`` and ``embedding``.
 
     ``n_links`` counts the other rows with a cosine of at least ``cosine``, ``component_id`` is the
@@ -61,7 +62,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK)
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         .withColumn("length", F.size("embedding"))
     )
-    parts = [_blocks(kinds.where(F.col("length") == r["length"]), cosine, block) for r in kinds.select("length").distinct().collect()]
+    parts = [_blocks(kinds.where(F.col("length") == r["length"]), cosine, block, cell) for r in kinds.select("length").distinct().collect()]
     labels = kinds.select("same", "first", (F.col("copies") - 1).alias("others"))
     if parts:
         found = parts[0]
@@ -90,10 +91,10 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK)
     )
 
 
-def _blocks(kinds: DataFrame, cosine: float, block: int) -> DataFrame:
+def _blocks(kinds: DataFrame, cosine: float, block: int, cell: int) -> DataFrame:
     """(a, b, first, links, root): partial link counts and local groups of vectors of one length."""
     reach = sqrt(2 - 2 * cosine) + 1e-9
-    pivots = min(MOST_PIVOTS, kinds.count() // CELL + 1)
+    pivots = min(MOST_PIVOTS, kinds.count() // cell + 1)
     chosen = bounded_sample(kinds, 4 * pivots + 8, key="first").select("first", "embedding").toPandas()
     chosen = chosen.sort_values("first")["embedding"] if len(chosen) else kinds.limit(1).toPandas()["embedding"]
     centres = spread_pivots(unit_rows(pa.array(chosen.tolist())), pivots)

@@ -58,6 +58,23 @@ def test_vector_links_match_all_cosines(spark):
     assert vector_groups.linked_vectors(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("cell", [400, 25])
+def test_links_between_many_cells_match_all_pairs(spark, cell):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 8))
+    spread = rng.uniform(0.05, 0.6, size=(900, 1))
+    table = centres[rng.integers(0, 12, 900)] + spread * rng.normal(size=(900, 8))
+    units = table / np.linalg.norm(table, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    group = np.arange(len(table))
+    while (lower := np.where(linked, group, len(table)).min(axis=1)).sum() < group.sum():
+        group = lower
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = sorted(vector_groups.linked_vectors(vectors, cosine=0.95, block=16, cell=cell).collect())
+    assert len(set(group)) > 20 and linked.sum() > 10_000
+    assert [(r["n_links"], r["component_id"]) for r in found] == list(zip(linked.sum(axis=1) - 1, group, strict=True))
+
+
 def test_licence_rules(spark, odd_docs, no_docs):
     bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n1. Redistributions of source code must retain the above copyright notice,\nthis list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright\nnotice, this list of conditions and the following disclaimer in the\ndocumentation and/or other materials provided with the distribution.\n"
     names = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission.\n"
