@@ -4,8 +4,9 @@ A landed file is one parquet file holding the lines of one delivered register fi
 (file_name, line_no, line). Spark's file stream source lists the folder, takes new
 files oldest first, and records every file it has taken in the query's checkpoint, so a
 restarted query neither skips nor repeats a file. Each micro-batch holds whole files
-(one landed file per delivered file), is parsed with ``tablesmith.sources.csv_lines``,
-and is written under ``<output>/batch=<id>``. A micro-batch replayed after a stop
+(one landed file per delivered file), as many as have landed up to a bounded size, so that
+thousands of small files take a few batches. It is parsed with ``tablesmith.sources.csv_lines``
+and written under ``<output>/batch=<id>``. A micro-batch replayed after a stop
 rewrites the same folder, so every accepted record lands in the output exactly once.
 
 ``ingest_new_content`` also remembers what every file held, so a file that lands again under
@@ -30,17 +31,21 @@ from tablesmith.sources import csv_lines
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
 
+#: Landed files are taken together up to this many bytes; a larger file is taken alone.
+BATCH_SIZE = 128 << 20
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int = 1, with_time: bool = False) -> DataFrame:
-    """The landing folder as a stream of lines, a bounded number of files per batch.
+def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None, with_time: bool = False) -> DataFrame:
+    """The landing folder as a stream of lines, in batches of BATCH_SIZE or of ``files_per_batch`` files.
 
     ``with_time`` adds ``landed``, the time at which the line's file landed.
     """
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*bound)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")  # files count by when they land, however old they are
         .parquet(landing)
@@ -109,7 +114,7 @@ def ingest(
     quarantine: str,
     checkpoint: str,
     clean: Callable[[DataFrame], DataFrame] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Parse every landed file once, append accepted records to ``output``; return them."""
     run_until_drained(arriving_lines(spark, landing, files_per_batch), parse_handler(output, quarantine, clean), checkpoint)
@@ -157,7 +162,7 @@ def new_content_handler(handle: BatchFn, seen: str, copies: str) -> BatchFn:
 
 
 def ingest_new_content(
-    spark: SparkSession, landing: str, output: str, quarantine: str, seen: str, copies: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, output: str, quarantine: str, seen: str, copies: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """As ``ingest``, but a file that has landed before under another name adds nothing and is listed in ``copies``."""
     handle = new_content_handler(parse_handler(output, quarantine), seen, copies)
@@ -183,7 +188,7 @@ def period_handler(files: DataFrame, state: str) -> BatchFn:
 
 
 def period_counts(
-    spark: SparkSession, landing: str, files: DataFrame, state: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, files: DataFrame, state: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running counts of accepted files and records per reporting month.
 
