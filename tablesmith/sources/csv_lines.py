@@ -211,9 +211,9 @@ def _accepted(records: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 
 def parse_with_quarantine(
-    lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS, crlf: bool = False
+    lines: DataFrame, expected: Sequence[str] = REGISTER_COLUMNS, crlf: bool = False, numbered: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """The numbered table of parse_records and the malformed records of quarantine, from one parse; ``crlf`` as in classify_records.
+    """The table of parse_records and the malformed records of quarantine, from one parse; ``crlf`` as in classify_records.
 
     The parse is the costly part (regex scans and ordered line states); numbering reads the
     table several times, so both results start from the written records.
@@ -224,7 +224,8 @@ def parse_with_quarantine(
         .filter(F.col("header_ok") & (F.col("status") != "skip"))
         .withColumns({"raw": F.when(bad, F.col("raw")), "fields": F.when(~bad, F.col("fields"))})
     )
-    return _numbered(_accepted(records, expected), expected), _malformed(records)
+    accepted = _accepted(records, expected)
+    return _numbered(accepted, expected) if numbered else accepted, _malformed(records)
 
 
 def _numbered(records: DataFrame, expected: Sequence[str]) -> DataFrame:

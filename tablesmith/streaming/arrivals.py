@@ -71,11 +71,11 @@ def parse_handler(output: str, quarantine: str, clean: Callable[[DataFrame], Dat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist()
-        recs = csv_lines.parse_records(lines, numbered=False)
+        recs, malformed = csv_lines.parse_with_quarantine(lines, numbered=False)
         if clean is not None:
             recs = clean(recs)
         _write_batch(recs.select("file_name", "line_no", *COLS), output, batch_id)
-        bad = csv_lines.quarantine(lines).withColumn("file_rejected", F.lit(False))
+        bad = malformed.withColumn("file_rejected", F.lit(False))
         heads = csv_lines.header_checks(lines).filter(~F.col("accepted"))
         rejected = heads.select(
             "file_name", F.lit(0).cast("long").alias("line_no"), F.lit(None).cast("int").alias("field_count"),

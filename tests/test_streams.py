@@ -43,3 +43,13 @@ def test_counts_take_small_files_together(spark, paths):
     found = arrivals.period_counts(spark, paths["landing"], files, paths["state"], paths["checkpoint"])
     assert sorted(map(tuple, found.collect())) == [(dt.date(2021, 1, 1), 3, 5), (dt.date(2021, 2, 1), 1, 1)]
     assert batches(paths["state"]) == ["batch=0"]
+
+
+def test_parsing_takes_small_files_together(spark, paths):
+    found = arrivals.ingest(spark, *[paths[p] for p in ("landing", "output", "quarantine", "checkpoint")])
+    assert sorted((r["file_name"], r["line_no"], r["Insegna"]) for r in found.collect()) == [
+        ("a.csv", 1, "BAR Uno"), ("a.csv", 2, "Due"), ("b.csv", 1, "Tre"), ("c.csv", 1, "Quat\ntro"), ("d.csv", 1, "BAR Uno"), ("d.csv", 2, "Due"),
+    ]
+    bad = spark.read.parquet(paths["quarantine"]).select("file_name", "line_no", "reason", "raw").collect()
+    assert list(map(tuple, bad)) == [("b.csv", 2, "fields", "4,short")]
+    assert batches(paths["output"]) == ["batch=0"]
