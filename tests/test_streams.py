@@ -53,3 +53,10 @@ def test_parsing_takes_small_files_together(spark, paths):
     bad = spark.read.parquet(paths["quarantine"]).select("file_name", "line_no", "reason", "raw").collect()
     assert list(map(tuple, bad)) == [("b.csv", 2, "fields", "4,short")]
     assert batches(paths["output"]) == ["batch=0"]
+
+
+def test_cleaning_takes_small_files_together(spark, paths):
+    folders = [paths[p] for p in ("landing", "output", "quarantine", "checkpoint")]
+    found = arrivals.ingest(spark, *folders, clean=arrivals.clean_row_local).where("file_name = 'a.csv' AND line_no = 1").first()
+    assert (found["Insegna"], found["Comune"], found["Frazione"]) == ("bar uno", "Roma & Co", "x y")
+    assert batches(paths["output"]) == ["batch=0"]
