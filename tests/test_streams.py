@@ -60,3 +60,11 @@ def test_cleaning_takes_small_files_together(spark, paths):
     found = arrivals.ingest(spark, *folders, clean=arrivals.clean_row_local).where("file_name = 'a.csv' AND line_no = 1").first()
     assert (found["Insegna"], found["Comune"], found["Frazione"]) == ("bar uno", "Roma & Co", "x y")
     assert batches(paths["output"]) == ["batch=0"]
+
+
+def test_edits_take_small_files_together(spark, paths):
+    rules = spark.createDataFrame([(1, "Comune", "Roma", False, "ROMA")], "rule_id long, column_name string, from_value string, from_blank boolean, to_value string")
+    folders = [paths[p] for p in ("landing", "output", "quarantine", "checkpoint")]
+    found = arrivals.ingest(spark, *folders, clean=arrivals.edit_handler_cleaner(rules)).where("Comune = 'ROMA'")
+    assert sorted(r["file_name"] for r in found.collect()) == ["a.csv", "c.csv", "d.csv"]
+    assert batches(paths["output"]) == ["batch=0"]
