@@ -68,3 +68,12 @@ def test_edits_take_small_files_together(spark, paths):
     found = arrivals.ingest(spark, *folders, clean=arrivals.edit_handler_cleaner(rules)).where("Comune = 'ROMA'")
     assert sorted(r["file_name"] for r in found.collect()) == ["a.csv", "c.csv", "d.csv"]
     assert batches(paths["output"]) == ["batch=0"]
+
+
+def test_copies_among_small_files_taken_together(spark, paths):
+    folders = [paths[p] for p in ("landing", "output", "quarantine", "seen", "copies", "checkpoint")]
+    found = arrivals.ingest_new_content(spark, *folders)
+    assert sorted({r["file_name"] for r in found.collect()}) == ["a.csv", "b.csv", "c.csv"]
+    copies = spark.read.parquet(paths["copies"]).select("file_name", "repeats").collect()
+    assert list(map(tuple, copies)) == [("d.csv", "a.csv")]
+    assert batches(paths["output"]) == ["batch=0"]
