@@ -212,3 +212,19 @@ def test_compression_bands_follow_the_corpus(spark):
     assert once == often and all(low < high for low, high in once.values())
     verdicts = compression_rules.compression_verdicts(docs).where("NOT base_failed").collect()
     assert verdicts and np.mean([r["kept"] for r in verdicts]) > 0.95
+
+
+def test_quality_learns_from_every_label(spark):
+    # Made-up texts: only one rare kind of junk, in a few documents, tells their labels.
+    rows = [(i, "some plain words in a row " * 3 + ("| | | |" if i % 97 == 0 else ""), int(i % 97 != 0)) for i in range(21_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    known = docs.select("doc_id", "quality")
+    sizes = {0: 217, 1: 20_783}
+    features = quality_ranking.with_text_columns(docs, ["doc_id", "quality"], [("features", "floats")], lambda: lambda texts: [[[float(len(t))] for t in texts]])
+    numbered = features.selectExpr("doc_id", "quality AS label", "array(cast(doc_id AS float)) AS features")
+    pairs = quality_ranking.paired_texts(numbered, sizes)
+    met = pairs.selectExpr("explode(array(good[0], bad[0])) AS id").groupBy("id").count()
+    assert met.count() == 21_000 and met.agg({"count": "min"}).first()[0] >= 2
+    model = quality_ranking.train_quality(docs, known)
+    found = quality_ranking.quality_scores(docs, model).join(known, "doc_id")
+    assert found.where("(score >= 0.3) <> (quality = 1)").count() == 0
