@@ -75,3 +75,16 @@ def test_fields_from_maps_keep_their_places(spark):
     df = spark.createDataFrame([(i, "g", c) for i, c in enumerate(cells)], "row_index long, g string, cells map<string,string>")
     found = keyed_records(df, "row_index", ["g"], [("cells", ["a", "b", "c", "d"], "{key}")]).orderBy("record_no").collect()
     assert [r["record"] for r in found] == ["g,a,b,c,d", "g,,1,,", 'g,2,,,"x,""y"""', "g,,,,", "g,3,4,5,6"]
+
+
+def test_wide_records_are_written_small_and_in_order(spark, tmp_path):
+    from tablesmith.sources.text_out import write_keyed_records
+
+    keys = [f"k{i}" for i in range(2000)]
+    df = spark.range(500).selectExpr("499 - id AS row_index", "'g' AS g", "map(concat('k', id % 7), 'x') AS cells").repartition(3)
+    write_keyed_records(df, f"{tmp_path}/wide", "row_index", ["g"], [("cells", keys, "{key}")])
+    parts = sorted(p for p in (tmp_path / "wide").iterdir() if p.name.startswith("part-"))
+    lines = [r["value"].split(",") for p in parts for r in spark.read.text(str(p)).collect()]
+    assert lines[0] == ["g", *keys] and {len(line) for line in lines} == {2001}
+    assert [line.index("x") for line in lines[1:]] == [(499 - i) % 7 + 1 for i in range(500)]
+    assert sum(p.stat().st_size for p in parts) < 100_000  # over a million separators
