@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.text import blank, cell
 from tablesmith.operators.columns import ColumnError, data_columns, literal_pattern, require
-from tablesmith.plans.scan import fill_down, number_rows, running_sum
+from tablesmith.plans.scan import key_span, number_rows, running_sum
+
+#: Up to so many keys, each is an aggregate of its own, and a pivot shuffles one row per group.
+FEW_KEYS = 64
+
 
 def discover_keys(df: DataFrame, key: str, order: str, limit: int | None = None, by: Sequence[str] = ()) -> list[str]:
     """Distinct non-blank keys in order of first appearance (by group of ``by``); raises above ``limit``, if given.
@@ -93,7 +97,8 @@ def columnize_maps(
     """
     parts = key_cells(df, key, value, order, group, note, by)
     places = [f"by{i}" for i in range(len(by))]
-    res = number_rows(pivot_key_cells(parts, len(by)), "first", by=places, out="__place")
+    # The span of all positions is at hand without the pivot.
+    res = number_rows(pivot_key_cells(parts, len(by)), "first", by=places, out="__place", span=key_span(df, order))
     return res.select(
         F.col("__place").alias(out),
         *[F.col(p).alias(b) for p, b in zip(places, by, strict=True)],
@@ -104,13 +109,34 @@ def columnize_maps(
 
 
 def _stretches(df: DataFrame, key: str, order: str, by: Sequence[str]) -> DataFrame:
-    """Rows with a key, and ``__stretch``: the last position at or above the row that has the first key of all."""
+    """Rows with a key, and ``__stretch``: how many rows above have the first key of all, this one included, less one."""
     keyed = df.filter(~blank(cell(key)))
     places = F.struct(F.lit(0).alias("any"), *[cell(b).alias(f"b{i}") for i, b in enumerate(by)])
     heads = keyed.groupBy(places.alias("__by")).agg(F.min_by(cell(key), cell(order)).alias("__head"))
     marked = keyed.withColumn("__by", places).join(heads, "__by").drop("__by")
-    marked = marked.withColumn("__stretch", F.when(cell(key) == F.col("__head"), cell(order))).drop("__head")
-    return fill_down(marked, "__stretch", order, by=by)
+    marked = marked.withColumn("__stretch", (cell(key) == F.col("__head")).cast("long")).drop("__head")
+    marked = running_sum(marked, "__stretch", order, by=by, out="__heads", span=key_span(df, order))
+    return marked.withColumn("__stretch", F.col("__heads") - 1).drop("__heads")
+
+
+def _few_cells(
+    df: DataFrame, key: str, value: str, order: str, group: Sequence[str], keys: Sequence[str], note: str | None, by: Sequence[str]
+) -> DataFrame:
+    """One row per row group: by0.., g0.., first, the cells k0.. of ``keys`` and their notes n0.., as in columnize_maps."""
+    own = df.select(
+        *[cell(b).alias(f"by{i}") for i, b in enumerate(by)],
+        *[cell(g).alias(f"g{i}") for i, g in enumerate(group)],
+        F.when(~blank(cell(key)), cell(key)).alias("key"),
+        cell(value).alias("value"),
+        cell(order).alias("at"),
+        (cell(note) if note else F.lit(None).cast("string")).alias("note"),
+    )
+    found = [F.max(F.when(F.col("key") == k, F.struct("at", "value")))["value"].alias(f"k{i}") for i, k in enumerate(keys)]
+    for i, k in enumerate(keys if note else []):
+        notes = F.array_sort(F.collect_list(F.when((F.col("key") == k) & F.col("note").isNotNull(), F.struct("at", "note"))))
+        found.append(F.when(F.size(notes) > 0, F.array_join(F.transform(notes, lambda n: n["note"]), ";")).alias(f"n{i}"))
+    places = [f"by{i}" for i in range(len(by))] + [f"g{i}" for i in range(len(group))]
+    return own.groupBy(*places).agg(F.min("at").alias("first"), *found)
 
 
 def columnize(
@@ -141,13 +167,25 @@ def columnize(
     clash = [k for k in keys if k in group]
     if clash:
         raise ColumnError(f"key columns clash with {clash}")
-    if group:
-        m = columnize_maps(df, key, value, order, group, note=note, out=out, by=by)
-    else:
-        m = columnize_maps(_stretches(df, key, order, by), key, value, order, ["__stretch"], note=note, out=out, by=by)
+    sheet = not group
+    if sheet:
+        df, group = _stretches(df, key, order, by), ["__stretch"]
+    if len(keys) <= FEW_KEYS:
+        m = _few_cells(df, key, value, order, group, keys, note, by)
+        places = [f"by{i}" for i in range(len(by))]
+        # The stretches of a sheet are numbered already.
+        m = m.withColumn("__place", F.col("g0")) if sheet else number_rows(m, "first", by=places, out="__place", span=key_span(df, order))
+        return m.select(
+            F.col("__place").alias(out),
+            *[F.col(p).alias(b) for p, b in zip(places, by, strict=True)],
+            *([] if sheet else [F.col(f"g{i}").alias(g) for i, g in enumerate(group)]),
+            *[F.col(f"k{i}").alias(k) for i, k in enumerate(keys)],
+            *([F.col(f"n{i}").alias(f"{note} : {k}") for i, k in enumerate(keys)] if note else []),
+        )
+    m = columnize_maps(df, key, value, order, group, note=note, out=out, by=by)
     key_cols = [F.col("cells")[k].alias(k) for k in keys]
     note_cols = [F.col("notes")[k].alias(f"{note} : {k}") for k in keys] if note else []
-    return m.select(out, *[cell(b) for b in by], *[cell(g) for g in group], *key_cols, *note_cols)
+    return m.select(out, *[cell(b) for b in by], *([] if sheet else [cell(g) for g in group]), *key_cols, *note_cols)
 
 
 def columns_to_rows(
