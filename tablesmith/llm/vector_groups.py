@@ -8,11 +8,13 @@ cell that holds a third of all vectors is spread over many tasks. A block return
 link per vector, never its pairs.
 
 Nothing is approximated: where vectors lie so evenly that no cell can be ruled out, the join
-compares them all.
+compares them all. Every vector then travels to each block before its own, so blocks grow with the table up to
+LARGEST_BLOCK, and their number, with it the copies of a vector, stays the same until then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from math import sqrt
 
 import numpy as np
@@ -24,12 +26,17 @@ from tablesmith.llm.texts import bounded_sample, smallest_reachable
 from tablesmith.plans.components import connected_components
 from tablesmith.session import pin
 
-#: Vectors to a cell on average, and most vectors to a block.
-CELL = 4096
-BLOCK = 2048
+#: Blocks that a table is cut into, about, and the fewest and most vectors that one of them then holds.
+BLOCKS = 8
+SMALLEST_BLOCK = 2048
+LARGEST_BLOCK = 1 << 15
 #: Guests of so many blocks meet a block in one task.
-GUEST_BLOCKS = 16
+GUEST_BLOCKS = 2
 MOST_PIVOTS = 1024
+#: Guests that are compared at once.
+STRIP = 2048
+#: Most guests that leave a task in one batch.
+GUEST_ROWS = 1 << 14
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -39,13 +46,15 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK, cell: int = CELL) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block: int | None = None, cell: int | None = None) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row with ``vec_id`` and ``embedding``.
 
     ``n_links`` counts the other rows with a cosine of at least ``cosine``, ``component_id`` is the
     smallest vec_id reachable over links, and ``kept`` marks that vector. Vectors that are null,
     empty, zero or hold null or non-finite components link with nothing, nor do vectors of
     different lengths. Rows that share a vec_id each count, and share a component.
+
+    ``block`` is the most vectors to a block and ``cell`` the vectors to a cell on average; both follow the table's size unless given.
     """
     embedding = F.col("embedding")
     sound = (
@@ -91,10 +100,12 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK,
     )
 
 
-def _blocks(kinds: DataFrame, cosine: float, block: int, cell: int) -> DataFrame:
+def _blocks(kinds: DataFrame, cosine: float, block: int | None, cell: int | None) -> DataFrame:
     """(a, b, first, links, root): partial link counts and local groups of vectors of one length."""
     reach = sqrt(2 - 2 * cosine) + 1e-9
-    pivots = min(MOST_PIVOTS, kinds.count() // cell + 1)
+    size = kinds.count()
+    block = block or block_size(size)
+    pivots = min(MOST_PIVOTS, size // (cell or block) + 1)
     chosen = bounded_sample(kinds, 4 * pivots + 8, key="first").select("first", "embedding").toPandas()
     chosen = chosen.sort_values("first")["embedding"] if len(chosen) else kinds.limit(1).toPandas()["embedding"]
     centres = spread_pivots(unit_rows(pa.array(chosen.tolist())), pivots)
@@ -125,22 +136,35 @@ def _blocks(kinds: DataFrame, cosine: float, block: int, cell: int) -> DataFrame
     site = (F.col("earlier") + F.pmod("a", "parts")).alias("block")
     placed = at_home.join(F.broadcast(layout), "cell").select("a", "b", "first", "copies", "embedding", "cell", site)
 
+    def open_blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the batch and, for each, a block before its own that may hold a link."""
+        near = unit_rows(batch.column("embedding")) @ centres.T
+        home, own = batch.column("cell").to_numpy(), batch.column("block").to_numpy()
+        away = np.sqrt(np.maximum(2 - 2 * near, 0))
+        plane = (near[np.arange(len(home)), home][:, None] - near) / between[home]
+        open_ = (plane <= reach) & (away <= outer + reach) & (away >= inner - reach) & (np.arange(len(centres)) < home[:, None])
+        row, cell = np.nonzero(open_)
+        row, first, count = np.r_[row, np.arange(len(home))], np.r_[before[cell], before[home]], np.r_[parts[cell], own - before[home]]
+        row, start = np.repeat(row, count), np.repeat(first - (np.cumsum(count) - count), count)
+        return row, start + np.arange(len(row))
+
     def visits(batches):
         """Each vector as a guest of all blocks before its own that may hold a link."""
-        for batch in batches:
-            near = unit_rows(batch.column("embedding")) @ centres.T if len(batch) else np.zeros((0, len(centres)))
-            home, own = batch.column("cell").to_numpy(), batch.column("block").to_numpy()
-            away = np.sqrt(np.maximum(2 - 2 * near, 0))
-            plane = (near[np.arange(len(home)), home][:, None] - near) / between[home]
-            open_ = (plane <= reach) & (away <= outer + reach) & (away >= inner - reach) & (np.arange(len(centres)) < home[:, None])
-            row, cell = np.nonzero(open_)
-            row, first, count = np.r_[row, np.arange(len(home))], np.r_[before[cell], before[home]], np.r_[parts[cell], own - before[home]]
-            row, start = np.repeat(row, count), np.repeat(first - (np.cumsum(count) - count), count)
+        for batch in portions(batches, int(parts.sum())):
+            row, host = open_blocks(batch)
+            guests = batch.column("block").to_numpy()[row] // GUEST_BLOCKS
             yield pa.RecordBatch.from_arrays(
-                [c.take(pa.array(row)) for c in batch.columns[:5]] + [pa.array(start + np.arange(len(row))), pa.array(own[row] // GUEST_BLOCKS)],
+                [c.take(pa.array(row)) for c in batch.columns[:5]] + [pa.array(host), pa.array(guests)],
                 names=[*batch.schema.names[:5], "host", "guests"],
             )
 
+    def meet(batches):
+        """The blocks and groups of guests that meet."""
+        for batch in portions(batches, int(parts.sum())):
+            row, host = open_blocks(batch)
+            pairs = np.unique(np.stack([host, batch.column("block").to_numpy()[row] // GUEST_BLOCKS]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["host", "guests"])
+
     def compare(table: pa.Table) -> pa.Table:
         """Links within one block, or between one block and some blocks of guests."""
         table = table.take(pa.array(np.argsort(~table.column("own").to_numpy(), kind="stable")))
@@ -154,13 +178,26 @@ def _blocks(kinds: DataFrame, cosine: float, block: int, cell: int) -> DataFrame
         return found.append_column("links", pa.array(links[hit])).append_column("root", pa.array(ids[label[place[hit]]]))
 
     guests = placed.mapInArrow(visits, f"{fields}, host long, guests long")
-    meetings = guests.select("host", "guests").distinct()
+    meetings = placed.mapInArrow(meet, "host long, guests long").distinct()
     alone = placed.drop("cell").withColumnRenamed("block", "host").withColumn("guests", F.lit(-1).cast("long"))
     hosts = alone.unionByName(alone.drop("guests").join(meetings, "host"))
     met = hosts.withColumn("own", F.lit(True)).unionByName(guests.withColumn("own", F.lit(False)))
     return met.groupBy("host", "guests").applyInArrow(compare, "a long, b long, first long, links long, root long")
 
 
+def block_size(vectors: int) -> int:
+    """Most vectors to a block of a table with so many."""
+    return min(LARGEST_BLOCK, max(SMALLEST_BLOCK, vectors // BLOCKS))
+
+
+def portions(batches: Iterable[pa.RecordBatch], copies: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts that have at most GUEST_ROWS rows once each row is repeated ``copies`` times."""
+    size = max(1, GUEST_ROWS // copies)
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch.slice(at, size)
+
+
 def spread_pivots(rows: np.ndarray, count: int) -> np.ndarray:
     """``count`` of the rows, each as far as possible from those before it."""
     chosen = [0]
@@ -178,8 +215,8 @@ def block_links(units: np.ndarray, copies: np.ndarray, own: int, cosine: float,
     """
     links, root = np.zeros(len(units), dtype=np.int64), np.arange(len(units))
     alone = own == len(units)
-    for side in range(0 if alone else own, len(units), BLOCK):
-        others = units[side : side + BLOCK]
+    for side in range(0 if alone else own, len(units), STRIP):
+        others = units[side : side + STRIP]
         for at in range(0, own, stripe):
             left, right = np.nonzero(units[at : min(at + stripe, own)] @ others.T >= cosine)
             left, right = left + at, right + side

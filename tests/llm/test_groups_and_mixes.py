@@ -6,6 +6,7 @@ import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,14 @@ def test_links_between_many_cells_match_all_pairs(spark, cell):
     assert [(r["n_links"], r["component_id"]) for r in found] == list(zip(linked.sum(axis=1) - 1, group, strict=True))
 
 
+def test_guests_leave_in_small_batches_and_few_copies():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000))], names=["a"])
+    parts = list(vector_groups.portions([batch], 300))
+    assert max(len(p) for p in parts) * 300 <= vector_groups.GUEST_ROWS
+    assert pa.Table.from_batches(parts).column("a").to_pylist() == list(range(10_000))
+    assert all(size // vector_groups.block_size(size) <= vector_groups.BLOCKS for size in (1000, 50_000, 250_000))
+
+
 def test_licence_rules(spark, odd_docs, no_docs):
     bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n1. Redistributions of source code must retain the above copyright notice,\nthis list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright\nnotice, this list of conditions and the following disclaimer in the\ndocumentation and/or other materials provided with the distribution.\n"
     names = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission.\n"
