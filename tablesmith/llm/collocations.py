@@ -11,11 +11,13 @@ before anything is sent, so they weigh no more than others.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,10 @@ LEAST = 10
 #: A phrase goes if a longer one around it has at least this share of its occurrences, in percent.
 COVERED = 50
 TOP = 2000
-#: Frequent words up to which every task gets all their numbers (some 30 MB); beyond that, texts are joined with them.
-BROADCAST_WORDS = 1 << 20
+#: Frequent words up to which every task gets all their numbers (some 15 MB); beyond that, the words of texts are joined with them.
+BROADCAST_WORDS = 1 << 19
+#: Words of texts whose different words are joined together, about.
+PARCEL = 1 << 20
 #: Words whose phrases are counted together.
 CHUNK = 1 << 18
 #: Phrases that a task holds before it builds a filter of them.
@@ -107,24 +111,56 @@ def numbered_words(texts: DataFrame, vocabulary: DataFrame, size: int, broadcast
 
         return texts, lambda batches: _joined(look_up(batches))
 
-    def places(batches):
+    spread = pin(texts.mapInArrow(_parcels, "lang string, numbers binary, words binary").withColumn("at", F.monotonically_increasing_id()))
+
+    def listed(batches):
         for batch in batches:
-            words = [read_words(text) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.binary()))], names=["lang", "words"])
+            for at, lang, words in zip(*[batch.column(c).to_pylist() for c in ("at", "lang", "words")], strict=True):
+                words = zstandard.decompress(words).split(b"\n")
+                own = {"at": pa.array([at] * len(words)), "lang": pa.array([lang] * len(words)), "word": pa.array(words, pa.binary())}
+                yield pa.RecordBatch.from_pydict(own | {"place": pa.array(range(1, len(words) + 1), pa.int32())})
 
-    spread = pin(texts.mapInArrow(places, "lang string, words array<binary>").withColumn("at", F.monotonically_increasing_id()))
-    placed = spread.select("at", "lang", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
-    found = placed.join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).groupBy("at", "size")
+    words = spread.select("at", "lang", "words").mapInArrow(listed, "at long, lang string, word binary, place int")
+    found = words.join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).groupBy("at")
     found = found.agg(F.collect_list(F.struct("place", "id")).alias("found"))
 
     def fill(batches):
         for batch in batches:
-            for n, found in zip(batch.column(0), batch.column(1), strict=True):
-                own, found = np.zeros(n.as_py() + 1, dtype=np.int64), found.as_py()
-                own[[f["place"] + 1 for f in found]] = [f["id"] + 1 for f in found]
-                yield own
+            for numbers, found in zip(batch.column(0), batch.column(1), strict=True):
+                numbers = np.frombuffer(zstandard.decompress(numbers.as_py()), np.int32)
+                ids = np.zeros(numbers.max() + 1, dtype=np.int64)
+                ids[found.values.field("place").to_numpy()] = found.values.field("id").to_numpy() + 1
+                yield ids[numbers]
+
+    return spread.select("at", "numbers").join(found, "at").select("numbers", "found"), lambda batches: _joined(fill(batches))
+
 
-    return found.select("size", "found"), lambda batches: _joined(fill(batches))
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of one language together, as the list of their different words and, for each word, its number there.
+
+    Numbers start at 1; gaps and the start of each text have 0. So a word is looked up once for many texts.
+    """
+    held: dict[str, tuple[defaultdict, list[np.ndarray]]] = {}
+    size = 0
+
+    def packed() -> pa.RecordBatch:
+        pack = zstandard.ZstdCompressor().compress
+        rows = [(lang, pack(np.concatenate(texts).tobytes()), pack(b"\n".join(list(known)[1:]))) for lang, (known, texts) in held.items() if len(known) > 1]
+        columns = list(zip(*rows, strict=True)) or [[]] * 3
+        kinds = {"lang": pa.string(), "numbers": pa.binary(), "words": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            if lang not in held:
+                held[lang] = defaultdict(count(1).__next__, {GAP: 0}), []
+            known, texts = held[lang]
+            texts.append(np.array([0, *[known[w] for w in read_words(text)]], dtype=np.int32))
+            size += len(texts[-1])
+            if size >= PARCEL:
+                yield packed()
+                held, size = {}, 0
+    yield packed()
 
 
 def _joined(texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

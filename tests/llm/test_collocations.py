@@ -43,6 +43,7 @@ def test_collocations_equal_plain_counts(spark, no_docs, monkeypatch, broadcast_
     docs = spark.createDataFrame([(*r, "x") for r in rows], "text string, lang string, score string")
     monkeypatch.setattr(collocations, "HELD", 500)
     monkeypatch.setattr(collocations, "HELD_WORDS", 20)
+    monkeypatch.setattr(collocations, "PARCEL", 300)
     for top in (2000, 7):
         found = collocations.collocations(docs, top=top, broadcast_words=broadcast_words)
         assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -50,6 +51,16 @@ def test_collocations_equal_plain_counts(spark, no_docs, monkeypatch, broadcast_
     assert collocations.collocations(no_docs, broadcast_words=broadcast_words).count() == 0
 
 
+def test_words_are_looked_up_once_for_many_texts(spark):
+    # Made-up texts.
+    texts = spark.createDataFrame([("en", b"one two. two three " * 500)] * 40, "lang string, text binary").coalesce(1)
+    vocabulary = spark.createDataFrame([("en", b"two", 0), ("en", b"one", 1), ("de", b"three", 2)], "lang string, word binary, id long")
+    rows, read_ids = collocations.numbered_words(texts, vocabulary, 3, broadcast_words=0)
+    batches = rows.toArrow().to_batches()
+    assert [len(found) for batch in batches for found in batch.column("found")] == [2]
+    assert np.concatenate(list(read_ids(batches))).tolist() == [0, *[2, 1, 0, 1, 0] * 500] * 40
+
+
 @pytest.mark.parametrize("words", [3, 1000, 2_000_000, 50_000_000])
 def test_filters_lose_nothing(words):
     rng = np.random.default_rng(words)
