@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tablesmith.operators import reshape
-from tablesmith.plans import scan
+from tablesmith.plans import recipe, scan
 
 
 def shuffles(df) -> int:
@@ -40,3 +40,14 @@ def test_rows_of_a_pivot_are_numbered_without_a_pivot_for_their_span(spark, monk
     monkeypatch.setattr(scan, "key_span", pivoted_twice)
     found = reshape.columnize_maps(df, "k", "v", "at", ["g"])
     assert sorted(map(tuple, found.collect())) == [(0, "h", {"k": "2"}), (1, "g", {"k": "1", "l": "3"})]
+
+
+def test_folding_with_blanks_kept_needs_no_shuffle(spark):
+    df = spark.createDataFrame([(0, "a", "b", None), (1, "c", None, "d")], "row_index long, x string, y string, z string")
+    step = {
+        "op": "core/transpose-columns-into-rows", "startColumnName": "y", "columnCount": 2, "keyColumnName": "k", "valueColumnName": "v",
+        "ignoreBlankCells": False, "fillDown": True,
+    }
+    found = recipe.apply_step(df, step)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(0, "a", "y", "b"), (1, "a", "z", None), (2, "c", "y", None), (3, "c", "z", "d")]

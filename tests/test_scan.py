@@ -84,3 +84,15 @@ def test_one_bucket_fast_path_matches(spark):
     df = spark.createDataFrame(pdf, SCHEMA)
     got = {(r.g, r.pos): r.incl for r in scan.fill_down(df, "v", "pos", by=["g"], out="incl").collect()}
     assert got == {k: v["incl"] for k, v in sequential(pdf).items()}
+
+
+def test_rows_without_groups_are_numbered_where_they_are(spark):
+    places = [-70_000, -1, 0, 1, 63, 64, 65, 4095, 4096, 5000, 9_000_000]
+    df = spark.createDataFrame([(p, str(p)) for p in reversed(places)], "at long, v string").repartition(3)
+    found = scan.number_rows(df, "at")
+    assert sorted((r["at"], r["row_index"]) for r in found.collect()) == [(p, i) for i, p in enumerate(places)]
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    # Positions that recur or are null still get a number of their own.
+    for more in (64, None):
+        again = scan.number_rows(df.unionAll(spark.createDataFrame([(more, "x")], df.schema)), "at")
+        assert sorted(r["row_index"] for r in again.collect()) == list(range(len(places) + 1))
