@@ -97,8 +97,9 @@ def columnize_maps(
     """
     parts = key_cells(df, key, value, order, group, note, by)
     places = [f"by{i}" for i in range(len(by))]
-    # The span of all positions is at hand without the pivot.
-    res = number_rows(pivot_key_cells(parts, len(by)), "first", by=places, out="__place", span=key_span(df, order))
+    # The span of all positions and the first of each group are at hand without the pivot.
+    firsts = None if by else df.groupBy(*[cell(g).alias(f"g{i}") for i, g in enumerate(group)]).agg(F.min(cell(order)).alias("first"))
+    res = number_rows(pivot_key_cells(parts, len(by)), "first", by=places, out="__place", span=key_span(df, order), places=firsts)
     return res.select(
         F.col("__place").alias(out),
         *[F.col(p).alias(b) for p, b in zip(places, by, strict=True)],

@@ -190,14 +190,16 @@ def number_rows(
     out: str = "row_index",
     bucket: int | None = None,
     span: int | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: a dense 0-based position by ``order`` (integral, unique per group).
 
     Without groups, rows stay where they are and count the positions taken before theirs, as long as ``_taken`` can list them.
+    ``places`` may give the same values of ``order`` from less work than all of ``df``.
     """
     if not by and bucket is None:
         span = key_span(df, order) if span is None else span
-        taken = _taken(df, order) if span >> 12 <= MOST_BLOCKS else None
+        taken = _taken(df if places is None else places, order) if span >> 12 <= MOST_BLOCKS else None
         if taken is not None:
             at = cell(order).cast("long")
             word = F.shiftright(at, 6).bitwiseAND(F.lit(63)).cast("int")

@@ -42,6 +42,16 @@ def test_rows_of_a_pivot_are_numbered_without_a_pivot_for_their_span(spark, monk
     assert sorted(map(tuple, found.collect())) == [(0, "h", {"k": "2"}), (1, "g", {"k": "1", "l": "3"})]
 
 
+def test_groups_of_a_pivot_are_placed_without_their_cells(spark, monkeypatch):
+    listed, taken = [], scan._taken
+    monkeypatch.setattr(scan, "_taken", lambda df, order: listed.append(df) or taken(df, order))
+    rows = [(9, None, "k", "1"), (3, "h", "k", "2"), (4, None, "l", "3"), (5, "", "k", None)]
+    df = spark.createDataFrame(rows, "at long, g string, k string, v string")
+    found = reshape.columnize_maps(df, "k", "v", "at", ["g"])
+    assert sorted(map(tuple, found.collect())) == [(0, "h", {"k": "2"}), (1, None, {"k": "1", "l": "3"}), (2, "", {})]
+    assert [shuffles(d) for d in listed] == [1]
+
+
 def test_folding_with_blanks_kept_needs_no_shuffle(spark):
     df = spark.createDataFrame([(0, "a", "b", None), (1, "c", None, "d")], "row_index long, x string, y string, z string")
     step = {
