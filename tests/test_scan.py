@@ -10,6 +10,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablesmith.plans import scan
 
@@ -96,3 +97,14 @@ def test_rows_without_groups_are_numbered_where_they_are(spark):
     for more in (64, None):
         again = scan.number_rows(df.unionAll(spark.createDataFrame([(more, "x")], df.schema)), "at")
         assert sorted(r["row_index"] for r in again.collect()) == list(range(len(places) + 1))
+
+
+def test_last_marked_position_is_found_without_moving_rows(spark):
+    marked = [3, 63, 64, 127, 4095, 20_000]
+    places = sorted({*marked, 0, 2, 4, 62, 65, 128, 4094, 4096, 9000, 19_999, 20_001, 30_000})
+    df = spark.createDataFrame([(p, p in marked) for p in reversed(places)], "at long, m boolean").repartition(3)
+    found = scan.last_marked(df, F.col("m"), "at", "last")
+    want = [(p, max((m for m in marked if m <= p), default=None)) for p in places]
+    assert sorted((r["at"], r["last"]) for r in found.collect()) == want
+    none = scan.last_marked(df, F.lit(False), "at", "last")
+    assert {r["last"] for r in none.collect()} == {None}
